@@ -146,16 +146,16 @@ def week_spine(calendar: DataFrame) -> DataFrame:
 def work_calendar(calendar: DataFrame, feeds: list[DataFrame]) -> DataFrame:
     """The calendar trimmed to the first through last day with any contact.
 
-    The span's bounds come from one global min/max aggregate (a single row),
-    so the range join is a broadcast of one row against the calendar.
+    The span's bounds are scalar subqueries (Spark merges the min and the max
+    into one aggregate over the feeds), so the calendar is filtered by a range
+    and never joined to fact rows.
     """
     dates = None
     for feed in feeds:
         part = feed.select("date_idx")
         dates = part if dates is None else dates.unionAll(part)
-    bounds = dates.agg(F.min("date_idx").alias("_lo"), F.max("date_idx").alias("_hi"))
-    cal = calendar.select(F.col("idx").cast("bigint").alias("idx"), "dates", "months",
-                          "months_name", "days", "days_week", "days_name", "week_start")
-    return (cal.join(F.broadcast(bounds),
-                     (F.col("idx") >= F.col("_lo")) & (F.col("idx") <= F.col("_hi")))
-            .drop("_lo", "_hi"))
+    lo = dates.select(F.min("date_idx")).scalar()
+    hi = dates.select(F.max("date_idx")).scalar()
+    return (calendar.filter((F.col("idx") >= lo) & (F.col("idx") <= hi))
+            .select(F.col("idx").cast("bigint").alias("idx"), "dates", "months",
+                    "months_name", "days", "days_week", "days_name", "week_start"))

@@ -1,0 +1,105 @@
+"""Incremental loading of the contact feeds in arrival batches.
+
+The curated table is kept as a log-structured set of batch deltas: each batch
+(one or more arrival days, in ``received_at`` order) appends only its own
+rows, conformed, under ``deltas/batch=<first day>~<last day>``.  Reading the
+curated table merges the deltas, the latest ``received_at`` winning per
+(channel, contact_id) -- the same merge as one pass over all deliveries.
+
+A batch folder becomes visible only when its write job commits (uncommitted
+task output stays under ``_temporary``, which readers skip), so the set of
+visible batch folders is the durable record of committed batches; a restart
+lists them and resumes after the last one.  A batch that crashed while
+committing is written again; its rows are exact copies of one delivery, so
+the merge collapses them.
+
+Each batch costs work proportional to the batch, not to the table: one scan
+with a ``received_at`` range filter (rows are stored in arrival order, so
+Parquet row-group statistics skip most of the feed) and one append, with no
+shuffle.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from switchboard import schema as S
+from switchboard.operators.contacts import conform_contacts, latest_deliveries
+from switchboard.sources.tables import Tables
+
+_BATCH_DIR = re.compile(r"/batch=(\d{4}-\d{2}-\d{2})~(\d{4}-\d{2}-\d{2})/")
+CURATED_SCHEMA = ("channel string, contact_id bigint, date_idx bigint, emp_code string, "
+                  "catg_id bigint, aht_seconds bigint, rating int, received_at timestamp_ntz")
+
+
+class CuratedContacts:
+    """The curated contact table under ``base``."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.deltas = f"{base.rstrip('/')}/deltas"
+
+    def _deltas(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.deltas)
+        except AnalysisException:
+            return None
+
+    def committed_through(self) -> _dt.date | None:
+        """The last arrival day of the committed batches (from the listing)."""
+        deltas = self._deltas()
+        if deltas is None:
+            return None
+        last = None
+        for path in deltas.inputFiles():
+            m = _BATCH_DIR.search(path)
+            if m:
+                day = _dt.date.fromisoformat(m.group(2))
+                last = day if last is None or day > last else last
+        return last
+
+    def append_batch(self, rows: DataFrame, first: _dt.date, last: _dt.date) -> None:
+        folder = f"{self.deltas}/batch={first.isoformat()}~{last.isoformat()}"
+        rows.write.mode("append").parquet(folder)
+
+    def read(self) -> DataFrame:
+        deltas = self._deltas()
+        if deltas is None:
+            return self.spark.createDataFrame([], CURATED_SCHEMA)
+        return latest_deliveries(deltas.drop("batch"), with_deliveries=False)
+
+
+def arrival_days(contacts: DataFrame) -> list[_dt.date]:
+    """Distinct arrival days in order (one small row per day reaches the driver)."""
+    return sorted(r[0] for r in contacts.select(F.to_date("received_at").alias("d"))
+                  .distinct().collect())
+
+
+def run_incremental_load(spark: SparkSession, root: str, base: str, days_per_batch: int = 1,
+                         stop_after: int | None = None) -> DataFrame:
+    """Load every arrival batch after the last committed one into the curated
+    table under ``base`` and return the curated table.
+
+    ``stop_after`` ends the run after that many batches (a planned stop; the
+    next run resumes where it ended).
+    """
+    contacts = conform_contacts({c: Tables(spark, root).feed(c) for c in S.CHANNELS})
+    curated = CuratedContacts(spark, base)
+    through = curated.committed_through()
+    pending = [d for d in arrival_days(contacts) if through is None or d > through]
+    batches = [pending[i:i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
+    if stop_after is not None:
+        batches = batches[:stop_after]
+    for batch in batches:
+        first, last = batch[0], batch[-1]
+        start = _dt.datetime.combine(first, _dt.time())
+        end = _dt.datetime.combine(last + _dt.timedelta(days=1), _dt.time())
+        rows = contacts.filter((F.col("received_at") >= F.lit(start).cast("timestamp_ntz"))
+                               & (F.col("received_at") < F.lit(end).cast("timestamp_ntz")))
+        curated.append_batch(rows, first, last)
+    return curated.read()

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # h:m:s with one or two digits each, surrounding white space allowed.
 HMS_PATTERN = r"^\s*([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\s*$"
+# The white space characters of ``\s``.
+_BLANKS = " \t\n\r\f\u000b"
+_TRIMMED_HMS = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 
 
 def hms_seconds(text: Column | str) -> Column:
@@ -16,9 +19,12 @@ def hms_seconds(text: Column | str) -> Column:
     '1899-12-30 00:08:10' give NULL.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parts = [F.regexp_extract(text, HMS_PATTERN, i).try_cast("bigint") for i in (1, 2, 3)]
-    hours, minutes, seconds = parts
-    return (F.when(text.rlike(HMS_PATTERN) & (minutes < 60) & (seconds < 60),
+    t = F.btrim(text, F.lit(_BLANKS))
+    # One pattern check; the fields are then cut without regular expressions.
+    hours = F.substring_index(t, ":", 1).try_cast("bigint")
+    minutes = F.substring_index(F.substring_index(t, ":", 2), ":", -1).try_cast("bigint")
+    seconds = F.substring_index(t, ":", -1).try_cast("bigint")
+    return (F.when(t.rlike(_TRIMMED_HMS) & (minutes < 60) & (seconds < 60),
                    hours * 3600 + minutes * 60 + seconds)
             .cast("bigint"))
 

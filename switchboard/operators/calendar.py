@@ -100,8 +100,10 @@ def calendar_week_help(calendar: DataFrame) -> DataFrame:
     week's last weekday (Friday, or earlier when the calendar ends midweek).
 
     Weekends are filtered out before the window, so they never become a key.
+    The calendar is bounded (one row per day), so it is gathered into one
+    partition and the window needs no shuffle.
     """
-    weekdays = calendar.filter(F.col("days_week") < 6).select("idx", "week_start")
+    weekdays = calendar.filter(F.col("days_week") < 6).select("idx", "week_start").coalesce(1)
     return weekdays.select(
         F.col("idx").cast("bigint").alias("idx"), "week_start",
         F.max("idx").over(Window.partitionBy("week_start")).cast("bigint").alias("max_idx_week"))

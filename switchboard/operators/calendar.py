@@ -30,11 +30,16 @@ def calendar_dim(spark: SparkSession, start: _dt.date, end: _dt.date,
     Sunday; ``week_year`` is the ISO week number.
     """
     n = (end - start).days + 1
-    d = F.date_add(F.lit(start), F.col("id").cast("int"))
-    days = (spark.range(n).select((F.col("id") + first_idx).alias("idx"), d.alias("dates")))
+    days = spark.range(n).select((F.col("id") + first_idx).alias("idx"),
+                                 F.date_add(F.lit(start), F.col("id").cast("int")).alias("dates"))
+    return calendar_offsets(calendar_attributes(days), keep_all=True)
+
+
+def calendar_attributes(days: DataFrame) -> DataFrame:
+    """Add the day attributes of the calendar to rows with ``idx`` and ``dates``."""
     week_start = F.date_sub(F.col("dates"), F.dayofweek("dates") - 1)
-    cal = days.select(
-        "idx", "dates",
+    return days.select(
+        F.col("idx").cast("bigint").alias("idx"), "dates",
         F.year("dates").alias("years"),
         F.month("dates").alias("months"),
         F.date_format("dates", "MMM").alias("months_name"),
@@ -50,7 +55,34 @@ def calendar_dim(spark: SparkSession, start: _dt.date, end: _dt.date,
         F.date_format("dates", "MMM-yy").alias("month_year"),
         F.substring(F.lit(SPANISH_MONTH_INITIALS), F.month("dates"), 1).alias("ini_month"),
     )
-    return calendar_offsets(cal, keep_all=True)
+
+
+def rebuild_calendar(calendar: DataFrame) -> DataFrame:
+    """The calendar recomputed from its own first day, last day and first key:
+    every day in between, each attribute derived from the date."""
+    span = calendar.agg(F.min("dates").alias("_lo"), F.max("dates").alias("_hi"),
+                        F.min("idx").alias("_first"))
+    days = span.select(F.explode(F.sequence("_lo", "_hi")).alias("dates"), "_lo", "_first") \
+        .select((F.col("_first") + F.datediff("dates", "_lo")).alias("idx"), "dates")
+    return calendar_offsets(calendar_attributes(days), keep_all=True)
+
+
+def check_calendar_attributes(calendar: DataFrame) -> DataFrame:
+    """Stored calendar values that differ from the values derived from the
+    date, and days missing from or extra to the span: idx, dates, column,
+    stored, expected (as text)."""
+    expected = rebuild_calendar(calendar)
+    cols = [c for c in expected.columns if c != "dates"]
+    e = expected.select("dates", *[F.col(c).alias(f"_e_{c}") for c in cols])
+    s = calendar.select("dates", *[F.col(c).alias(f"_s_{c}") for c in cols])
+    both = s.join(e, "dates", "full")
+    diffs = [F.when(~F.col(f"_s_{c}").eqNullSafe(F.col(f"_e_{c}")),
+                    F.struct(F.lit(c).alias("column"), F.col(f"_s_{c}").cast("string").alias("stored"),
+                             F.col(f"_e_{c}").cast("string").alias("expected")))
+             for c in cols]
+    return (both.select(F.coalesce("_s_idx", "_e_idx").alias("idx"), "dates",
+                        F.explode(F.array_compact(F.array(*diffs))).alias("_d"))
+            .select("idx", "dates", "_d.column", "_d.stored", "_d.expected"))
 
 
 def calendar_offsets(calendar: DataFrame, keep_all: bool = False) -> DataFrame:

@@ -81,3 +81,8 @@ def audit_fridays(spark: SparkSession, root: str) -> DataFrame:
 def conform_contacts(spark: SparkSession, root: str) -> DataFrame:
     """The three feeds as one typed contact table, handling time in seconds."""
     return contacts.conform_contacts(common.feeds(Tables(spark, root)))
+
+
+def check_calendar_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar values that disagree with the values derived from each date."""
+    return cal.check_calendar_attributes(Tables(spark, root).calendar)

@@ -30,14 +30,19 @@ def _per_channel(spine: DataFrame, channels) -> DataFrame:
 def attach_prior(current: DataFrame, by: list[str], key: str, prior_key: str,
                  columns: list[str], prefix: str = "prior_") -> DataFrame:
     """Add ``prefix + column`` from the row whose ``key`` equals this row's
-    ``prior_key`` (and same ``by``); NULL when there is no such row."""
-    prev = current.select(*[F.col(b).alias(f"_prev_{b}") for b in by],
-                          F.col(key).alias("_prev_key"),
-                          *[F.col(c).alias(prefix + c) for c in columns])
-    cond = [current[prior_key] == prev["_prev_key"]]
-    cond += [current[b].eqNullSafe(prev[f"_prev_{b}"]) for b in by]
-    out = current.join(prev, cond, "left")
-    return out.drop("_prev_key", *[f"_prev_{b}" for b in by])
+    ``prior_key`` (and same ``by``); NULL when there is no such row.
+
+    ``current`` is a complete spine of periods (bounded by the calendar), so
+    the prior period, when it exists, is the previous row in ``key`` order:
+    a ``lag`` over the spine finds it without joining the aggregated facts
+    to themselves (a self-join would compute them twice).
+    """
+    spec = Window.partitionBy(*by).orderBy(key) if by else Window.orderBy(key)
+    is_prior = F.lag(F.col(key)).over(spec) == F.col(prior_key)
+    out = current
+    for c in columns:
+        out = out.withColumn(prefix + c, F.when(is_prior, F.lag(F.col(c)).over(spec)))
+    return out
 
 
 def monthly_channel_sums(weekly: DataFrame, calendar: DataFrame, channels) -> DataFrame:
@@ -150,53 +155,76 @@ def qa_trailing_weeks(week_qa: DataFrame, calendar: DataFrame, work_cal: DataFra
 
 KPI_METRICS = ((0, "overall rate"), (1, "email rate"), (2, "call rate"), (3, "chat rate"),
                (4, "qa score"))
-
-
-def kpi_alerts(daily: DataFrame, weekly: DataFrame, week_qa: DataFrame,
-               calendar: DataFrame) -> DataFrame:
-    """Five weekly KPIs per calendar week beside their baselines.
-
-    0: overall rate of the week's days against the whole month before the
-    month containing the week start; 1-3: email, call and chat rates against
-    the week before; 4: QA score against the week before.
+_DEPARTMENT_ORDER = {"emails": 1, "calls": 2, "chats": 3}
+_ROLE_TYPE = ("array<struct<week_start:date,order:int,v_yes:bigint,v_n:bigint,"
+              "c_yes:bigint,c_n:bigint>>")
+
+
+def _role(period, order, yes, rated, is_prior: bool) -> Column:
+    """One routed contribution: to the value (current) or the baseline (prior)."""
+    zero = F.lit(0).cast("bigint")
+    order = order if isinstance(order, Column) else F.lit(order)
+    return F.struct(period.alias("week_start"), order.cast("int").alias("order"),
+                    (zero if is_prior else yes).alias("v_yes"), (zero if is_prior else rated).alias("v_n"),
+                    (yes if is_prior else zero).alias("c_yes"), (rated if is_prior else zero).alias("c_n"))
+
+
+def kpi_alerts(daily: DataFrame, week_qa: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Five weekly KPIs per calendar week (Sunday ``week_start``) beside their
+    baselines.
+
+    0: overall rate of the week's days against the whole calendar month before
+    the month containing the week start; 1-3: email, call and chat rates of
+    the week's Monday-Friday rows against the week before; 4: QA score
+    against the week before.
+
+    The daily summary is aggregated once and each day row is routed, with
+    ``explode``, to every (week, KPI) it feeds: as the week's own value, as
+    the baseline of the next week, and as the monthly baseline of the weeks
+    of the following month.  One ``groupBy`` then yields value and baseline
+    together, so nothing is joined to itself.  Weekday csat and dsat sums
+    equal those of the weekly rollups, which count the same rows.
     """
     weeks = calendar.select("week_start").distinct()
-    days = day_attributes(calendar, "dates", "week_start")
-
-    day_rates = daily.join(days, "date_idx")
-    week_overall = day_rates.groupBy("week_start") \
-        .agg(safe_ratio(F.sum("yes_rate"), F.sum("rates")).alias("value"))
-    month_overall = day_rates.groupBy(F.trunc("dates", "month").alias("month_start")) \
-        .agg(safe_ratio(F.sum("yes_rate"), F.sum("rates")).alias("compare"))
-    overall = (weeks.join(week_overall, "week_start", "left")
-               .join(month_overall,
-                     F.add_months(F.trunc("week_start", "month"), -1) == F.col("month_start"),
-                     "left")
-               .select("week_start", F.lit(0).alias("order"), "value", "compare"))
-
-    week_of = day_attributes(calendar, "week_start", key="date_week")
-    chan = (weekly.join(week_of, "date_week")
-            .groupBy("channel", "week_start")
-            .agg(safe_ratio(F.sum("csat"), F.sum(F.col("csat") + F.col("dsat"))).alias("value")))
-    order_of = F.when(F.col("channel") == "emails", 1).when(F.col("channel") == "calls", 2) \
-        .otherwise(3)
-    chan_spine = _per_channel(weeks, ["emails", "calls", "chats"])
-    chan_cur = chan_spine.join(chan, ["channel", "week_start"], "left")
-    prev = chan.select(F.col("channel").alias("_c"), F.col("week_start").alias("_w"),
-                       F.col("value").alias("compare"))
-    chan_rows = (chan_cur.join(prev, (F.col("channel") == F.col("_c"))
-                               & (F.date_sub(F.col("week_start"), 7) == F.col("_w")), "left")
-                 .select("week_start", order_of.alias("order"), "value", "compare"))
-
-    qa = (week_qa.join(week_of, "date_week").groupBy("week_start")
-          .agg((F.avg("total_score") / 100).alias("value")))
-    qa_prev = qa.select(F.col("week_start").alias("_w"), F.col("value").alias("compare"))
-    qa_rows = (weeks.join(qa, "week_start", "left")
-               .join(qa_prev, F.date_sub(F.col("week_start"), 7) == F.col("_w"), "left")
-               .select("week_start", F.lit(4).alias("order"), "value", "compare"))
-
+    # Weeks whose monthly baseline is a given month (bounded by the calendar).
+    by_baseline = F.broadcast(
+        weeks.groupBy(F.add_months(F.trunc("week_start", "month"), -1).alias("_baseline_month"))
+        .agg(F.collect_list("week_start").alias("_baseline_of")))
+    days = day_attributes(calendar, "dates", "week_start", "days_week")
+    rows = (daily.join(days, "date_idx")
+            .join(by_baseline, F.trunc("dates", "month") == F.col("_baseline_month"), "left"))
+    ws = F.col("week_start")
+    order = F.create_map(*[x for d, o in _DEPARTMENT_ORDER.items()
+                           for x in (F.lit(d), F.lit(o))])[F.col("department")]
+    weekday = (F.col("days_week") < 6) & order.isNotNull()
+    yes, rates = F.col("yes_rate"), F.col("rates")
+    rated = F.col("yes_rate") + F.col("no_rate")
+    overall_baseline = F.transform(F.coalesce(F.col("_baseline_of"), F.array().cast("array<date>")),
+                                   lambda w: _role(w, 0, yes, rates, True))
+    channel_roles = F.when(weekday, F.array(_role(ws, order, yes, rated, False),
+                                            _role(F.date_add(ws, 7), order, yes, rated, True)))
+    contributions = F.concat(F.array(_role(ws, 0, yes, rates, False)).cast(_ROLE_TYPE),
+                             overall_baseline.cast(_ROLE_TYPE),
+                             F.coalesce(channel_roles.cast(_ROLE_TYPE), F.array().cast(_ROLE_TYPE)))
+    sums = (rows.select(F.explode(contributions).alias("_r")).select("_r.*")
+            .groupBy("week_start", "order")
+            .agg(safe_ratio(F.sum("v_yes"), F.sum("v_n")).alias("value"),
+                 safe_ratio(F.sum("c_yes"), F.sum("c_n")).alias("compare")))
+
+    qa_rows = week_qa.join(day_attributes(calendar, "week_start", key="date_week"), "date_week")
+    qa_score = F.col("total_score")
+    qa_roles = F.array(
+        F.struct(ws.alias("week_start"), qa_score.alias("v"), F.lit(None).cast("bigint").alias("c")),
+        F.struct(F.date_add(ws, 7).alias("week_start"), F.lit(None).cast("bigint").alias("v"),
+                 qa_score.alias("c")))
+    qa = (qa_rows.select(F.explode(qa_roles).alias("_r")).select("_r.*")
+          .groupBy("week_start")
+          .agg((F.avg("v") / 100).alias("value"), (F.avg("c") / 100).alias("compare"))
+          .withColumn("order", F.lit(4)))
+
+    spine = weeks.withColumn("order", F.explode(F.array(*[F.lit(o) for o, _ in KPI_METRICS])))
+    out = spine.join(sums.unionByName(qa), ["week_start", "order"], "left")
     names = F.create_map(*[x for o, m in KPI_METRICS for x in (F.lit(o), F.lit(m))])
-    out = overall.unionByName(chan_rows).unionByName(qa_rows)
     return out.select("week_start", F.col("order").cast("int").alias("order"),
                       names[F.col("order")].alias("metric"),
                       F.col("value").cast("double").alias("value"),

@@ -217,7 +217,7 @@ def kpi_report_refresh(spark: SparkSession, root: str, out: str | None = None) -
         "qa_leaderboard": reports.qa_leaderboard(qa),
         "qa_monthly_trend": reports.qa_monthly_trend(qa, t.calendar),
         "qa_trailing_weeks": periods.qa_trailing_weeks(qa, t.calendar, work),
-        "kpi_alerts": periods.kpi_alerts(daily, weekly, qa, t.calendar),
+        "kpi_alerts": periods.kpi_alerts(daily, qa, t.calendar),
         "contacts_by_category": measures.contacts_by_category(daily, t.category),
         "contacts_by_weekday": reports.contacts_by_weekday(daily, t.calendar),
         "attendance_mix": reports.attendance_mix(att),

@@ -111,4 +111,4 @@ def qa_trailing_weeks(spark: SparkSession, root: str) -> DataFrame:
 def kpi_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Notification center: five weekly KPIs against their baselines."""
     t = Tables(spark, root)
-    return periods.kpi_alerts(common.daily(t), common.weekly(t), common.qa_weeks(t), t.calendar)
+    return periods.kpi_alerts(common.daily(t), common.qa_weeks(t), t.calendar)

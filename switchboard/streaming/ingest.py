@@ -1,10 +1,11 @@
 """Structured Streaming ingestion of the contact feeds into the daily summary.
 
 Each contact (channel, contact_id) counts once, with the values of its latest
-delivery.  A stateful operator keyed by contact keeps the latest delivery
-seen (Spark's fault-tolerant state store, one small entry per contact) and
-emits signed change rows: when a later delivery arrives it retracts the old
-delivery's contribution and adds the new one.  No row is dropped for arriving
+delivery.  A stateful operator keeps the latest delivery seen of every
+contact (Spark's fault-tolerant state store, grouped in buckets of
+consecutive contact ids, see ``latest``) and emits signed change rows: when
+a later delivery arrives it retracts the old delivery's contribution and
+adds the new one.  No row is dropped for arriving
 late, so there is no watermark.
 
 The summary itself (department x day x category, bounded by the calendar)
@@ -26,12 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from switchboard import schema as S
-from switchboard.streaming.latest import COUNTS, latest_delivery_changes
+from switchboard.streaming.latest import BUCKET_SIZE, COUNTS, latest_delivery_changes
 
 SUMMARY_KEYS = ["department", "date_idx", "catg_id"]
 CHANGE_SCHEMA = ("department string, date_idx bigint, catg_id bigint, contacts bigint, "
                  "yes_rate bigint, no_rate bigint, rates bigint")
-STATE_SCHEMA = "received_us bigint, date_idx bigint, catg_id bigint, rating int"
+STATE_SCHEMA = ("contact_id array<bigint>, received_us array<bigint>, date_idx array<bigint>, "
+                "catg_id array<bigint>, rating array<bigint>")
 
 
 def feed_stream(spark: SparkSession, root: str, channel: S.Channel) -> DataFrame:
@@ -103,7 +105,8 @@ def run_contact_stream(spark: SparkSession, root: str, base: str,
     for channel in channels:
         part = feed_stream(spark, root, channel)
         stream = part if stream is None else stream.unionByName(part)
-    changes = stream.groupBy("department", "contact_id").applyInPandasWithState(
+    bucketed = stream.withColumn("bucket", F.floor(F.col("contact_id") / BUCKET_SIZE))
+    changes = bucketed.groupBy("department", "bucket").applyInPandasWithState(
         latest_delivery_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
     sink = SummarySink(spark, base)

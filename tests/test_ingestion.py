@@ -68,3 +68,35 @@ def test_stream_keeps_state_across_restarts(spark, small_root):
     full = ingestion.contact_stream_ingest(spark, small_root, _dir("stream-full"))
     assert normalized(resumed.collect()) == normalized(full.collect())
     assert normalized(rerun.collect()) == normalized(full.collect())
+
+
+def test_stream_redelivery_moves_a_contact_between_groups(spark, small_root):
+    """Made-up deliveries: a later delivery replaces the stored one even when
+    it changes the day, category and rating; an older one is ignored."""
+    import datetime as dt
+    src = _dir("stream-redeliver")
+    t = Tables(spark, small_root)
+    schema = "contact_id bigint, date_idx bigint, emp_code string, catg_id bigint, aht string, " \
+             "rating int, received_at timestamp_ntz"
+    email_schema = "contact_id bigint, date_idx bigint, emp_code string, catg_id bigint, " \
+                   "rating int, received_at timestamp_ntz"
+    t0 = dt.datetime(2015, 3, 2, 9)
+    first = [(1, 60, "1AB", 1, "00:05:00", 1, t0), (2, 60, "1AB", 1, "00:06:00", None, t0)]
+    second = [(1, 61, "1AB", 2, "00:05:00", 0, t0 + dt.timedelta(days=1)),
+              (2, 60, "1AB", 3, "00:06:00", 0, t0 - dt.timedelta(days=1))]
+    for c in S.CHANNELS:
+        path = os.path.join(src, f"{c.table}.parquet")
+        if c.has_aht and c.lob == "Phone":
+            spark.createDataFrame(first, schema).write.parquet(path)
+        elif c.has_aht:
+            spark.createDataFrame([], schema).write.parquet(path)
+        else:
+            spark.createDataFrame([], email_schema).write.parquet(path)
+    base = _dir("stream-redeliver-state")
+    before = {(r.date_idx, r.catg_id): (r.yes_rate, r.no_rate, r.rates)
+              for r in run_contact_stream(spark, src, base).collect()}
+    assert before == {(60, 1): (0, 1, 1)}
+    spark.createDataFrame(second, schema).write.mode("append").parquet(os.path.join(src, "wk_phone.parquet"))
+    after = {(r.date_idx, r.catg_id): (r.yes_rate, r.no_rate, r.rates)
+             for r in run_contact_stream(spark, src, base).collect()}
+    assert after == {(60, 1): (0, 0, 0), (61, 2): (1, 0, 1)}

@@ -100,6 +100,24 @@ def conform(table: str, judged: DataFrame) -> DataFrame:
     return judged.filter(F.size("violations") == 0).select(*cols)
 
 
+# Write order of the facts: by day, then agent (and contact), so that Parquet
+# min/max statistics let readers skip row groups by day or agent.  The contact
+# id splits an agent holding a large share of a day across range partitions.
+CLUSTER_KEYS = {S.ATTENDANCES: ("date_idx", "emp_code"), S.QA_SCORE: ("date_idx", "emp_code"),
+                S.WK_CHATS: ("date_idx", "emp_code", "contact_id"),
+                S.WK_PHONE: ("date_idx", "emp_code", "contact_id"),
+                S.WK_EMAIL: ("date_idx", "emp_code", "contact_id")}
+
+
+def clustered(table: str, df: DataFrame) -> DataFrame:
+    """Range-partition and sort a fact table by its cluster keys."""
+    keys = CLUSTER_KEYS.get(table)
+    if keys is None:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+
+
 def rejected(judged: DataFrame) -> DataFrame:
     """Rejected rows as they arrived, with the rules they broke."""
     return judged.filter(F.size("violations") > 0)

@@ -101,7 +101,7 @@ def load_validated_tables(spark: SparkSession, root: str, out: str | None = None
     names = []
     for table in loading.LOAD_ORDER:
         judged = loading.judge(table, t.read(table), accepted).persist(StorageLevel.MEMORY_AND_DISK)
-        store.write(table, loading.conform(table, judged), version)
+        store.write(table, loading.clustered(table, loading.conform(table, judged)), version)
         store.write(f"{table}_rejected", loading.rejected(judged), version)
         judged.unpersist()
         accepted[table] = store.read(table, version)

@@ -36,8 +36,8 @@ def apply_mapping(df: DataFrame, col: str, mapping: DataFrame) -> DataFrame:
                         for c in df.columns])
 
 
-def split_batch(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows, bad rows with their violations) of a judged batch."""
-    good = judged.filter(F.size("violations") == 0).drop("violations")
-    bad = judged.filter(F.size("violations") > 0)
+def split_batch(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good rows, bad rows with their violations) of a checked batch."""
+    good = checked.filter(F.size("violations") == 0).drop("violations")
+    bad = checked.filter(F.size("violations") > 0)
     return good, bad

@@ -1,7 +1,7 @@
-"""Validated loading: judge every row of the nine tables, conform the good
+"""Validated loading: check every row of the nine tables, conform the good
 ones to their typed schemas and keep the bad ones with every rule they break.
 
-Parents are judged before children, and children are checked against the
+Parents are checked before children, and children are checked against the
 *accepted* parent rows.  Each rule is a column predicate; reference rules
 are left joins to one row per parent key (never multiplying child rows),
 with the bounded calendar broadcast.
@@ -36,7 +36,7 @@ LOAD_REFERENCES = (
                                     ("catg_id", S.CATEGORY, "idx"),
                                     ("emp_code", S.AGENTS, "emp_code")))
 
-# Order in which tables are judged: every parent before its children.
+# Order in which tables are checked: every parent before its children.
 LOAD_ORDER = (S.CALENDAR, S.CATEGORY, S.ACCOUNT_STATES, S.AGENTS, S.ATTENDANCES, S.QA_SCORE,
               S.WK_CHATS, S.WK_PHONE, S.WK_EMAIL)
 
@@ -45,7 +45,7 @@ def _rule(cond: Column, message: str) -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), F.lit(message))
 
 
-def judge(table: str, df: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
+def validate_rows(table: str, df: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
     """``df`` with a ``violations`` array naming every broken rule."""
     rules: list[Column] = []
     rows = df
@@ -88,7 +88,7 @@ def judge(table: str, df: DataFrame, accepted: dict[str, DataFrame]) -> DataFram
     return rows.select(*df.columns, violations.alias("violations"))
 
 
-def conform(table: str, judged: DataFrame) -> DataFrame:
+def conform(table: str, checked: DataFrame) -> DataFrame:
     """Accepted rows in the table's typed schema; aht in whole seconds and the
     roster copy of the line of business dropped from attendance."""
     cols = []
@@ -97,7 +97,7 @@ def conform(table: str, judged: DataFrame) -> DataFrame:
             continue
         expr = hms_seconds(F.col("aht")) if col == "aht" else F.col(col).cast(typ)
         cols.append(expr.alias(col))
-    return judged.filter(F.size("violations") == 0).select(*cols)
+    return checked.filter(F.size("violations") == 0).select(*cols)
 
 
 # Write order of the facts: by day, then agent (and contact), so that Parquet
@@ -118,6 +118,6 @@ def clustered(table: str, df: DataFrame) -> DataFrame:
     return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """Rejected rows as they arrived, with the rules they broke."""
-    return judged.filter(F.size("violations") > 0)
+    return checked.filter(F.size("violations") > 0)

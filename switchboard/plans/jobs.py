@@ -92,7 +92,7 @@ def merge_contact_redeliveries(spark: SparkSession, root: str, out: str | None =
 
 
 def load_validated_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Judge, conform and publish the nine tables; rejected rows are written
+    """Validate, conform and publish the nine tables; rejected rows are written
     with their rules.  Nothing becomes current unless every table is written."""
     t = Tables(spark, root)
     store = _store(spark, "load_validated_tables", out)
@@ -100,10 +100,10 @@ def load_validated_tables(spark: SparkSession, root: str, out: str | None = None
     accepted: dict[str, DataFrame] = {}
     names = []
     for table in loading.LOAD_ORDER:
-        judged = loading.judge(table, t.read(table), accepted).persist(StorageLevel.MEMORY_AND_DISK)
-        store.write(table, loading.clustered(table, loading.conform(table, judged)), version)
-        store.write(f"{table}_rejected", loading.rejected(judged), version)
-        judged.unpersist()
+        checked = loading.validate_rows(table, t.read(table), accepted).persist(StorageLevel.MEMORY_AND_DISK)
+        store.write(table, loading.clustered(table, loading.conform(table, checked)), version)
+        store.write(f"{table}_rejected", loading.rejected(checked), version)
+        checked.unpersist()
         accepted[table] = store.read(table, version)
         names += [table, f"{table}_rejected"]
     store.commit(version, names)
@@ -163,23 +163,23 @@ def guarded_append(spark: SparkSession, root: str, out: str | None = None) -> Da
     base = out or new_run_dir(spark, "guarded_append")
     results = []
     for channel in S.CHANNELS:
-        judged = quality.contact_violations(t.feed(channel), channel, t.calendar, t.category,
+        checked = quality.contact_violations(t.feed(channel), channel, t.calendar, t.category,
                                             t.agents).persist(StorageLevel.MEMORY_AND_DISK)
-        tally = judged.agg(F.count_if(F.size("violations") == 0).alias("good"),
+        tally = checked.agg(F.count_if(F.size("violations") == 0).alias("good"),
                            F.count_if(F.size("violations") > 0).alias("bad")).first()
-        good, bad = changes.split_batch(judged)
+        good, bad = changes.split_batch(checked)
         for mode in GUARD_MODES:
             target = f"{base}/{mode}/{channel.table}"
             written = 0
             if mode == "fail" and tally["bad"] == 0:
-                judged.drop("violations").write.mode("append").parquet(target)
+                checked.drop("violations").write.mode("append").parquet(target)
                 written = tally["good"]
             elif mode == "quarantine":
                 good.write.mode("append").parquet(target)
                 bad.write.mode("append").parquet(f"{base}/{mode}/{channel.table}_quarantine")
                 written = spark.read.parquet(target).count()
             results.append((channel.lob, mode, tally["good"], tally["bad"], written))
-        judged.unpersist()
+        checked.unpersist()
     return spark.createDataFrame(results, "channel string, mode string, accepted bigint, "
                                           "rejected bigint, written bigint")
 

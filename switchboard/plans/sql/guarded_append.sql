@@ -1,10 +1,10 @@
--- Contacts judged as one batch per feed: good and bad rows, and rows each
+-- Contacts checked as one batch per feed: good and bad rows, and rows each
 -- admission mode appends.
 WITH roster AS (
     SELECT emp_code, bool_or(lob = 'Chat') AS chat, bool_or(lob = 'Phone') AS phone,
            bool_or(lob = 'Email') AS email, bool_or(coalesce(acct_status > 2, false)) AS blocked
     FROM agents GROUP BY emp_code
-), judged AS (
+), checked AS (
     SELECT 'Chat' AS channel,
            (f.date_idx IS NULL OR f.emp_code IS NULL OR f.catg_id IS NULL OR length(f.emp_code) > 25
             OR NOT coalesce((regexp_full_match(aht, '\s*[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\s*')
@@ -34,7 +34,7 @@ WITH roster AS (
     FROM wk_email AS f LEFT JOIN roster AS r ON r.emp_code = f.emp_code
 ), tally AS (
     SELECT channel, count(*) FILTER (WHERE NOT bad) AS accepted, count(*) FILTER (WHERE bad) AS rejected
-    FROM judged GROUP BY channel
+    FROM checked GROUP BY channel
 )
 SELECT channel, 'fail' AS mode, accepted, rejected,
        CASE WHEN rejected = 0 THEN accepted ELSE 0 END AS written FROM tally

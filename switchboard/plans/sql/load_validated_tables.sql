@@ -80,7 +80,7 @@ wk_email AS (
             OR g.lob <> 'Email' OR g.acct_status > 2) AS bad
     FROM wk_email AS f LEFT JOIN good_ag AS g ON g.emp_code = f.emp_code
 ),
-judged AS (
+checked AS (
     SELECT 'calendar' AS "table", bad FROM cal
     UNION ALL SELECT 'category', bad FROM cat
     UNION ALL SELECT 'account_states', bad FROM st
@@ -93,4 +93,4 @@ judged AS (
 )
 SELECT "table", count(*) AS rows_read, count(*) FILTER (WHERE NOT bad) AS rows_accepted,
        count(*) FILTER (WHERE bad) AS rows_rejected
-FROM judged GROUP BY "table"
+FROM checked GROUP BY "table"

@@ -20,7 +20,8 @@ def _out(prefix):
 
 
 @pytest.mark.parametrize("name", ["table_row_counts", "merge_contact_redeliveries",
-                                  "load_validated_tables", "guarded_append", "cascade_key_update"])
+                                  "load_validated_tables", "guarded_append", "cascade_key_update",
+                                  "publish_rollups", "export_tables_csv"])
 @pytest.mark.parametrize("which", ["mid_root", "odd_root"])
 def test_job_report_matches_sql(spark, request, name, which):
     root = request.getfixturevalue(which)

@@ -36,9 +36,11 @@ LOAD_REFERENCES = (
                                     ("catg_id", S.CATEGORY, "idx"),
                                     ("emp_code", S.AGENTS, "emp_code")))
 
-# Order in which tables are checked: every parent before its children.
-LOAD_ORDER = (S.CALENDAR, S.CATEGORY, S.ACCOUNT_STATES, S.AGENTS, S.ATTENDANCES, S.QA_SCORE,
-              S.WK_CHATS, S.WK_PHONE, S.WK_EMAIL)
+# Order in which tables are checked: every parent before its children; the
+# tables of one level are independent of each other.
+LOAD_LEVELS = ((S.CALENDAR, S.CATEGORY, S.ACCOUNT_STATES), (S.AGENTS,),
+               (S.ATTENDANCES, S.QA_SCORE, S.WK_CHATS, S.WK_PHONE, S.WK_EMAIL))
+LOAD_ORDER = tuple(t for level in LOAD_LEVELS for t in level)
 
 
 def _rule(cond: Column, message: str) -> Column:

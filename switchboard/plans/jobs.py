@@ -21,7 +21,7 @@ from switchboard.operators import rollups
 from switchboard.plans import common
 from switchboard.session import new_run_dir
 from switchboard.sources import csv as csvio
-from switchboard.sources.snapshots import SnapshotStore, new_version
+from switchboard.sources.snapshots import SnapshotStore, new_version, run_concurrently
 from switchboard.sources.tables import Tables
 
 
@@ -99,13 +99,21 @@ def load_validated_tables(spark: SparkSession, root: str, out: str | None = None
     version = new_version()
     accepted: dict[str, DataFrame] = {}
     names = []
-    for table in loading.LOAD_ORDER:
-        checked = loading.validate_rows(table, t.read(table), accepted).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def load(table: str) -> None:
+        checked = loading.validate_rows(table, t.read(table), accepted) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         store.write(table, loading.clustered(table, loading.conform(table, checked)), version)
         store.write(f"{table}_rejected", loading.rejected(checked), version)
         checked.unpersist()
-        accepted[table] = store.read(table, version)
-        names += [table, f"{table}_rejected"]
+
+    # Tables of one level depend only on accepted tables of earlier levels,
+    # so each level's tables load concurrently.
+    for level in loading.LOAD_LEVELS:
+        run_concurrently([lambda tb=tb: load(tb) for tb in level], len(level))
+        for table in level:
+            accepted[table] = store.read(table, version)
+            names += [table, f"{table}_rejected"]
     store.commit(version, names)
     parts = []
     for n in loading.LOAD_ORDER:
@@ -161,25 +169,31 @@ def guarded_append(spark: SparkSession, root: str, out: str | None = None) -> Da
     """
     t = Tables(spark, root)
     base = out or new_run_dir(spark, "guarded_append")
-    results = []
-    for channel in S.CHANNELS:
+
+    def admit(channel: S.Channel) -> list[tuple]:
         checked = quality.contact_violations(t.feed(channel), channel, t.calendar, t.category,
-                                            t.agents).persist(StorageLevel.MEMORY_AND_DISK)
+                                             t.agents).persist(StorageLevel.MEMORY_AND_DISK)
         tally = checked.agg(F.count_if(F.size("violations") == 0).alias("good"),
-                           F.count_if(F.size("violations") > 0).alias("bad")).first()
+                            F.count_if(F.size("violations") > 0).alias("bad")).first()
         good, bad = changes.split_batch(checked)
+        results = []
         for mode in GUARD_MODES:
             target = f"{base}/{mode}/{channel.table}"
             written = 0
             if mode == "fail" and tally["bad"] == 0:
                 checked.drop("violations").write.mode("append").parquet(target)
-                written = tally["good"]
+                written = spark.read.parquet(target).count()
             elif mode == "quarantine":
                 good.write.mode("append").parquet(target)
                 bad.write.mode("append").parquet(f"{base}/{mode}/{channel.table}_quarantine")
                 written = spark.read.parquet(target).count()
             results.append((channel.lob, mode, tally["good"], tally["bad"], written))
         checked.unpersist()
+        return results
+
+    # The three channels are independent batches; they are admitted concurrently.
+    results = [r for rs in run_concurrently([lambda c=c: admit(c) for c in S.CHANNELS], 3)
+               for r in rs]
     return spark.createDataFrame(results, "channel string, mode string, accepted bigint, "
                                           "rejected bigint, written bigint")
 

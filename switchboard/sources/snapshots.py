@@ -11,12 +11,23 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def run_concurrently(tasks: list, workers: int = 4) -> list:
+    """Run callables that each submit Spark jobs from their own thread; any
+    failure is raised after all have finished."""
+    if workers <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def new_version() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -45,10 +56,15 @@ class SnapshotStore:
             "version string, committed_at timestamp_ntz, tables array<string>")
         log.coalesce(1).write.mode("append").parquet(f"{self.base}/_commits")
 
-    def publish(self, tables: dict[str, DataFrame]) -> str:
+    def write_all(self, tables: dict[str, DataFrame], version: str, workers: int = 4) -> None:
+        """Write independent tables of one version as concurrent Spark jobs,
+        so small outputs share the cluster instead of queueing one by one."""
+        run_concurrently([lambda n=n, df=df: self.write(n, df, version)
+                          for n, df in tables.items()], workers)
+
+    def publish(self, tables: dict[str, DataFrame], workers: int = 4) -> str:
         version = new_version()
-        for name, df in tables.items():
-            self.write(name, df, version)
+        self.write_all(tables, version, workers)
         self.commit(version, list(tables))
         return version
 

@@ -50,16 +50,17 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def export_tables_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the nine tables as CSV folders with the project's headers; report
-    each file's header line and data rows, read back from the files."""
+    each file's header line (read back) and the data lines written."""
     t = Tables(spark, root)
     folder = out or new_run_dir(spark, "export_tables_csv")
-    parts = []
-    for spec in csvio.CSV_FILES:
-        path = csvio.write_csv(t.read(spec.table), spec, folder)
-        data_rows = spark.read.option("header", True).csv(path).count()
+
+    def export(spec: csvio.CsvFile) -> tuple:
+        path, data_rows = csvio.write_csv(t.read(spec.table), spec, folder)
         first = spark.read.text(path).first()
         header = None if first is None else first[0].lstrip(csvio.BOM)
-        parts.append((spec.file, header, data_rows))
+        return spec.file, header, data_rows
+
+    parts = run_concurrently([lambda s=s: export(s) for s in csvio.CSV_FILES], 4)
     return spark.createDataFrame(parts, "file string, header string, data_rows bigint")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard import schema as S
@@ -69,12 +69,17 @@ def export_frame(df: DataFrame, spec: CsvFile) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, spec: CsvFile, folder: str) -> str:
-    """Write one file as a folder of UTF-8 part files with a header line."""
+def write_csv(df: DataFrame, spec: CsvFile, folder: str) -> tuple[str, int]:
+    """Write one file as a folder of UTF-8 part files with a header line.
+
+    Returns the folder and the number of data lines written, counted by an
+    observation during the write rather than by reading the files again.
+    """
     target = f"{folder.rstrip('/')}/{spec.file}"
-    (export_frame(df, spec).write.mode("errorifexists")
-     .option("header", True).option("encoding", "UTF-8").csv(target))
-    return target
+    written = Observation(f"csv-{spec.file}")
+    frame = export_frame(df, spec).observe(written, F.count(F.lit(1)).alias("rows"))
+    frame.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(target)
+    return target, int(written.get["rows"])
 
 
 def read_csv(spark: SparkSession, path: str, spec: CsvFile) -> DataFrame:

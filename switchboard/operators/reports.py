@@ -138,6 +138,72 @@ def monthly_overview(weekly: DataFrame, daily: DataFrame, week_qa: DataFrame,
                       "aht_calls", "aht_chats", "all_rate", "qa_score")
 
 
+def monthly_overview_from_feeds(feeds: dict, week_qa: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``monthly_overview`` computed with a single scan of each feed.
+
+    Raw rows are aggregated once per (department, day, agent, category);
+    each of those rows is then routed, with ``explode``, both to its weekly
+    rollup row (Monday-Friday days only, keyed by work week, agent and
+    category) and to its month for the overall rate, and one aggregate
+    serves both.  The weekly handling time is the truncated mean of the
+    summed seconds and counts, exactly as in the weekly rollup.
+    """
+    from switchboard.functions.durations import hms_seconds
+    stacked = None
+    for channel, feed in feeds.items():
+        aht = hms_seconds(F.col("aht")) if channel.has_aht else F.lit(None).cast("bigint")
+        part = feed.select(F.lit(channel.department).alias("channel"), "date_idx", "emp_code",
+                           "catg_id", "rating", aht.alias("_aht"))
+        stacked = part if stacked is None else stacked.unionAll(part)
+    r = F.col("rating")
+    fine = (stacked.groupBy("channel", "date_idx", "emp_code", "catg_id")
+            .agg(F.count_if(r == 0).alias("yes"), F.count_if(r == 1).alias("no"),
+                 F.count(r).alias("rates"), F.sum("_aht").alias("aht_sum"),
+                 F.count("_aht").alias("aht_n")))
+    days = day_attributes(calendar, "years", "months", "days_week")
+    weeks = week_keys(calendar).drop("week_start")
+    routed = (fine.join(days, "date_idx").join(weeks, "date_idx", "left")
+              .select(F.explode(F.array(
+                  F.struct(F.lit("day").alias("role"), "channel", F.lit(None).cast("bigint").alias("date_week"),
+                           F.lit(None).cast("string").alias("emp_code"),
+                           F.lit(None).cast("bigint").alias("catg_id"), "years", "months",
+                           "yes", "no", "rates", "aht_sum", "aht_n"),
+                  F.struct(F.lit("week").alias("role"), "channel", "date_week", "emp_code", "catg_id",
+                           F.lit(None).cast("int").alias("years"), F.lit(None).cast("int").alias("months"),
+                           "yes", "no", "rates", "aht_sum", "aht_n"))).alias("_r"))
+              .select("_r.*")
+              .filter((F.col("role") == "day") | F.col("date_week").isNotNull()))
+    keyed = (routed.groupBy("role", "channel", "date_week", "emp_code", "catg_id", "years", "months")
+             .agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"), F.sum("rates").alias("rates"),
+                  F.expr("sum(aht_sum) div nullif(sum(aht_n), 0)").alias("handling_time")))
+    week_month = day_attributes(calendar, F.col("years").alias("_wy"), F.col("months").alias("_wm"),
+                                key="date_week")
+    placed = (keyed.join(week_month, "date_week", "left")
+              .withColumn("years", F.coalesce("years", "_wy"))
+              .withColumn("months", F.coalesce("months", "_wm")))
+    week_row, vol = F.col("role") == "week", F.col("yes") + F.col("no")
+    per_month = placed.groupBy("years", "months").agg(
+        *[F.sum(F.when(week_row & (F.col("channel") == c), vol)).alias(c)
+          for c in ("calls", "chats", "emails")],
+        F.avg(F.when(week_row & (F.col("channel") == "calls"), F.col("handling_time"))).alias("aht_calls"),
+        F.avg(F.when(week_row & (F.col("channel") == "chats"), F.col("handling_time"))).alias("aht_chats"),
+        safe_ratio(F.sum(F.when(~week_row, F.col("yes"))), F.sum(F.when(~week_row, F.col("rates"))))
+        .alias("all_rate"))
+    months = day_attributes(calendar, "years", "months", key="date_week")
+    qa = (week_qa.join(months, "date_week").groupBy("years", "months")
+          .agg((F.avg("total_score") / 100).alias("qa_score")))
+    spine = month_spine(calendar).withColumn("prior_month_key", F.col("month_key") - 1)
+    cur = spine.join(per_month, ["years", "months"], "left").join(qa, ["years", "months"], "left")
+    for c in ("calls", "chats", "emails"):
+        cur = cur.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
+    out = attach_prior(cur, [], "month_key", "prior_month_key", ["calls", "chats", "emails"])
+    return out.select("years", "months", "calls", "chats", "emails",
+                      (F.col("calls") - F.col("prior_calls")).alias("calls_change"),
+                      (F.col("chats") - F.col("prior_chats")).alias("chats_change"),
+                      (F.col("emails") - F.col("prior_emails")).alias("emails_change"),
+                      "aht_calls", "aht_chats", "all_rate", "qa_score")
+
+
 def contacts_by_weekday(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """Rated volume per day of the week; the share's denominator is a window
     over the (at most seven) weekday rows."""

@@ -13,8 +13,7 @@ from switchboard.sources.tables import Tables
 def monthly_overview(spark: SparkSession, root: str) -> DataFrame:
     """Monthly overview page: volumes with change, handling times, rate, QA."""
     t = Tables(spark, root)
-    return reports.monthly_overview(common.weekly(t), common.daily(t), common.qa_weeks(t),
-                                    t.calendar)
+    return reports.monthly_overview_from_feeds(common.feeds(t), common.qa_weeks(t), t.calendar)
 
 
 def contacts_by_weekday(spark: SparkSession, root: str) -> DataFrame:

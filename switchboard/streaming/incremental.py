@@ -13,16 +13,18 @@ lists them and resumes after the last one.  A batch that crashed while
 committing is written again; its rows are exact copies of one delivery, so
 the merge collapses them.
 
-Each batch costs work proportional to the batch, not to the table: one scan
-with a ``received_at`` range filter (rows are stored in arrival order, so
-Parquet row-group statistics skip most of the feed) and one append, with no
-shuffle.
+Each run first stages the feeds once, conformed and partitioned by arrival
+day; a batch then reads only its own arrival-day partitions (partition
+pruning) and appends them, so each batch costs work proportional to the
+batch, not to the feeds or the table, whatever the storage order of the
+feeds.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -74,10 +76,17 @@ class CuratedContacts:
         return latest_deliveries(deltas.drop("batch"), with_deliveries=False)
 
 
-def arrival_days(contacts: DataFrame) -> list[_dt.date]:
+def stage_by_arrival_day(contacts: DataFrame, folder: str) -> DataFrame:
+    """Write conformed contacts once, partitioned by arrival day, and return
+    the staged table (its ``arrival_day`` column prunes partitions)."""
+    (contacts.withColumn("arrival_day", F.to_date("received_at"))
+     .write.mode("errorifexists").partitionBy("arrival_day").parquet(folder))
+    return contacts.sparkSession.read.parquet(folder)
+
+
+def arrival_days(staged: DataFrame) -> list[_dt.date]:
     """Distinct arrival days in order (one small row per day reaches the driver)."""
-    return sorted(r[0] for r in contacts.select(F.to_date("received_at").alias("d"))
-                  .distinct().collect())
+    return sorted(r[0] for r in staged.select("arrival_day").distinct().collect())
 
 
 def run_incremental_load(spark: SparkSession, root: str, base: str, days_per_batch: int = 1,
@@ -91,15 +100,14 @@ def run_incremental_load(spark: SparkSession, root: str, base: str, days_per_bat
     contacts = conform_contacts({c: Tables(spark, root).feed(c) for c in S.CHANNELS})
     curated = CuratedContacts(spark, base)
     through = curated.committed_through()
-    pending = [d for d in arrival_days(contacts) if through is None or d > through]
+    staged = stage_by_arrival_day(contacts, f"{base.rstrip('/')}/staging/{uuid.uuid4().hex}")
+    pending = [d for d in arrival_days(staged) if through is None or d > through]
     batches = [pending[i:i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
     if stop_after is not None:
         batches = batches[:stop_after]
     for batch in batches:
         first, last = batch[0], batch[-1]
-        start = _dt.datetime.combine(first, _dt.time())
-        end = _dt.datetime.combine(last + _dt.timedelta(days=1), _dt.time())
-        rows = contacts.filter((F.col("received_at") >= F.lit(start).cast("timestamp_ntz"))
-                               & (F.col("received_at") < F.lit(end).cast("timestamp_ntz")))
+        rows = staged.filter(F.col("arrival_day").between(F.lit(first), F.lit(last))) \
+            .drop("arrival_day")
         curated.append_batch(rows, first, last)
     return curated.read()

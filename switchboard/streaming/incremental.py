@@ -13,6 +13,12 @@ lists them and resumes after the last one.  A batch that crashed while
 committing is written again; its rows are exact copies of one delivery, so
 the merge collapses them.
 
+Every ``compact_every`` batches the merged table is written as a compacted
+snapshot ``compacted/through=<last day>``; readers take the latest snapshot
+plus only the deltas of later batches (a partition filter on the batch
+folder names), so reads stay proportional to the table, not to the history
+of deliveries.
+
 Each run first stages the feeds once, conformed and partitioned by arrival
 day; a batch then reads only its own arrival-day partitions (partition
 pruning) and appends them, so each batch costs work proportional to the
@@ -35,45 +41,59 @@ from switchboard.operators.contacts import conform_contacts, latest_deliveries
 from switchboard.sources.tables import Tables
 
 _BATCH_DIR = re.compile(r"/batch=(\d{4}-\d{2}-\d{2})~(\d{4}-\d{2}-\d{2})/")
+_COMPACTED_DIR = re.compile(r"/through=(\d{4}-\d{2}-\d{2})/")
 CURATED_SCHEMA = ("channel string, contact_id bigint, date_idx bigint, emp_code string, "
                   "catg_id bigint, aht_seconds bigint, rating int, received_at timestamp_ntz")
 
 
+def _last_day(df: DataFrame | None, pattern: re.Pattern, group: int) -> _dt.date | None:
+    """The latest day named by a folder pattern among a table's files."""
+    if df is None:
+        return None
+    days = [_dt.date.fromisoformat(m.group(group))
+            for m in (pattern.search(p) for p in df.inputFiles()) if m]
+    return max(days) if days else None
+
+
 class CuratedContacts:
     """The curated contact table under ``base``."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.deltas = f"{base.rstrip('/')}/deltas"
+        self.compacted = f"{base.rstrip('/')}/compacted"
 
-    def _deltas(self) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.deltas)
+            return self.spark.read.parquet(path)
         except AnalysisException:
             return None
 
     def committed_through(self) -> _dt.date | None:
         """The last arrival day of the committed batches (from the listing)."""
-        deltas = self._deltas()
-        if deltas is None:
-            return None
-        last = None
-        for path in deltas.inputFiles():
-            m = _BATCH_DIR.search(path)
-            if m:
-                day = _dt.date.fromisoformat(m.group(2))
-                last = day if last is None or day > last else last
-        return last
+        return _last_day(self._read(self.deltas), _BATCH_DIR, 2)
 
     def append_batch(self, rows: DataFrame, first: _dt.date, last: _dt.date) -> None:
         folder = f"{self.deltas}/batch={first.isoformat()}~{last.isoformat()}"
         rows.write.mode("append").parquet(folder)
 
     def read(self) -> DataFrame:
-        deltas = self._deltas()
+        deltas = self._read(self.deltas)
         if deltas is None:
             return self.spark.createDataFrame([], CURATED_SCHEMA)
-        return latest_deliveries(deltas.drop("batch"), with_deliveries=False)
+        snapshots = self._read(self.compacted)
+        through = _last_day(snapshots, _COMPACTED_DIR, 1)
+        rows = deltas.drop("batch") if through is None else (
+            deltas.filter(F.col("batch") > F.lit(through.isoformat())).drop("batch")
+            .unionByName(snapshots.filter(F.col("through") == F.lit(through)).drop("through")))
+        return latest_deliveries(rows, with_deliveries=False)
+
+    def compact(self) -> None:
+        """Write the merged table as a snapshot through the last committed day."""
+        through = self.committed_through()
+        if through is None or through == _last_day(self._read(self.compacted), _COMPACTED_DIR, 1):
+            return
+        self.read().write.mode("errorifexists").parquet(f"{self.compacted}/through={through.isoformat()}")
 
 
 def stage_by_arrival_day(contacts: DataFrame, folder: str) -> DataFrame:
@@ -90,7 +110,7 @@ def arrival_days(staged: DataFrame) -> list[_dt.date]:
 
 
 def run_incremental_load(spark: SparkSession, root: str, base: str, days_per_batch: int = 1,
-                         stop_after: int | None = None) -> DataFrame:
+                         stop_after: int | None = None, compact_every: int | None = 30) -> DataFrame:
     """Load every arrival batch after the last committed one into the curated
     table under ``base`` and return the curated table.
 
@@ -105,9 +125,11 @@ def run_incremental_load(spark: SparkSession, root: str, base: str, days_per_bat
     batches = [pending[i:i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
     if stop_after is not None:
         batches = batches[:stop_after]
-    for batch in batches:
+    for n, batch in enumerate(batches, start=1):
         first, last = batch[0], batch[-1]
         rows = staged.filter(F.col("arrival_day").between(F.lit(first), F.lit(last))) \
             .drop("arrival_day")
         curated.append_batch(rows, first, last)
+        if compact_every and n % compact_every == 0:
+            curated.compact()
     return curated.read()

@@ -100,3 +100,17 @@ def test_stream_redelivery_moves_a_contact_between_groups(spark, small_root):
     after = {(r.date_idx, r.catg_id): (r.yes_rate, r.no_rate, r.rates)
              for r in run_contact_stream(spark, src, base).collect()}
     assert after == {(60, 1): (0, 0, 0), (61, 2): (1, 0, 1)}
+
+
+def test_compacted_reads_skip_older_deltas(spark, small_root):
+    base = _dir("inc-compact")
+    full = normalized(ingestion.incremental_contact_load(spark, small_root, _dir("inc-nocompact"),
+                                                         days_per_batch=30).collect())
+    run_incremental_load(spark, small_root, base, 30, stop_after=4, compact_every=2)
+    result = run_incremental_load(spark, small_root, base, 30, compact_every=None)
+    assert normalized(result.collect()) == full
+    from switchboard.streaming.incremental import CuratedContacts
+    fresh = CuratedContacts(spark, base).read()
+    assert any("/compacted/" in f for f in fresh.inputFiles())
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan and "> 2015-" in plan

@@ -87,3 +87,20 @@ def test_assign_roster_laws(spark, small_root):
     for h in (5, 96, 187, 278):
         assert abs(hires.count(h) / len(rows) - 0.25) < 0.02
     assert rows[0].emp_code == f"{rows[0].number}NA"
+
+
+def test_simulated_rows_cover_exactly_the_schedule(spark, odd_root):
+    from tests.helpers import duckdb_rows
+    days_sql = """
+        WITH days AS (
+            SELECT idx, days_week FROM calendar
+            WHERE week_year <> 1 AND week_year < (SELECT max(week_year) FROM calendar) - 1
+              AND year(week_start) >= years AND year(week_end) <= years)
+        SELECT a.idx, a.emp_code, d.idx FROM agents AS a JOIN days AS d
+        ON d.idx >= a.hire_date AND d.days_week IN ({})"""
+    _, workdays = duckdb_rows(days_sql.format("1, 2, 3, 4, 5"), odd_root)
+    _, fridays = duckdb_rows(days_sql.format("5"), odd_root)
+    att = simulation.sample_monthly_absences(spark, odd_root).select("agent_idx", "emp_code", "date_idx")
+    qa = simulation.schedule_qa_audits(spark, odd_root).select("agent_idx", "emp_code", "date_idx")
+    assert normalized(att.collect()) == normalized(workdays)
+    assert normalized(qa.collect()) == normalized(fridays)

@@ -24,6 +24,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from switchboard import schema as S
@@ -36,12 +37,16 @@ STATE_SCHEMA = ("contact_id array<bigint>, received_us array<bigint>, date_idx a
                 "catg_id array<bigint>, rating array<bigint>")
 
 
-def feed_stream(spark: SparkSession, root: str, channel: S.Channel) -> DataFrame:
+def feed_stream(spark: SparkSession, root: str, channel: S.Channel,
+                max_files: int | None = None) -> DataFrame:
     """One feed read as a file stream, tagged with its department."""
     path = f"{root.rstrip('/')}/{channel.table}.parquet"
     schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     # The glob matches the table whether it is one file or a folder of parts.
-    stream = spark.readStream.schema(schema).parquet(path[:-1] + "[" + path[-1] + "]")
+    stream = reader.parquet(path[:-1] + "[" + path[-1] + "]")
     return stream.select(F.lit(channel.department).alias("department"),
                          F.col("contact_id").cast("bigint").alias("contact_id"),
                          F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_us"),
@@ -97,27 +102,47 @@ class SummarySink:
             .write.mode("append").parquet(f"{self.base}/_batches")
 
 
-def run_contact_stream(spark: SparkSession, root: str, base: str,
-                       channels=S.CHANNELS) -> DataFrame:
-    """Process every delivery available in the feeds (restartable from
-    ``base``) and return the current daily summary."""
+def _changes(spark: SparkSession, root: str, channels, max_files: int | None) -> DataFrame:
     stream = None
     for channel in channels:
-        part = feed_stream(spark, root, channel)
+        part = feed_stream(spark, root, channel, max_files)
         stream = part if stream is None else stream.unionByName(part)
     bucketed = stream.withColumn("bucket", F.floor(F.col("contact_id") / BUCKET_SIZE))
-    changes = bucketed.groupBy("department", "bucket").applyInPandasWithState(
+    return bucketed.groupBy("department", "bucket").applyInPandasWithState(
         latest_delivery_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
+
+
+def start_contact_stream(spark: SparkSession, root: str, base: str,
+                         processing_time: str | None = "1 minute", channels=S.CHANNELS,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the summary stream over the feed folders under ``root``.
+
+    With ``processing_time`` the query keeps running and picks up new feed
+    files as they land; with ``None`` it processes what is available and
+    stops.  ``max_files_per_trigger`` bounds the size of a micro-batch.
+    """
     sink = SummarySink(spark, base)
-    query = (changes.writeStream
-             .foreachBatch(lambda df, batch_id: sink.apply(df, batch_id))
-             .option("checkpointLocation", f"{base}/_checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    current = sink.current()
+    writer = (_changes(spark, root, channels, max_files_per_trigger).writeStream
+              .foreachBatch(lambda df, batch_id: sink.apply(df, batch_id))
+              .option("checkpointLocation", f"{base}/_checkpoint"))
+    writer = writer.trigger(processingTime=processing_time) if processing_time \
+        else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def current_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The latest daily summary written by the stream under ``base``."""
+    current = SummarySink(spark, base).current()
     if current is None:
         return spark.createDataFrame([], "department string, date_idx bigint, catg_id bigint, "
                                          "yes_rate bigint, no_rate bigint, rates bigint")
     return current.select(*SUMMARY_KEYS, "yes_rate", "no_rate", "rates")
+
+
+def run_contact_stream(spark: SparkSession, root: str, base: str,
+                       channels=S.CHANNELS) -> DataFrame:
+    """Process every delivery available in the feeds (restartable from
+    ``base``) and return the current daily summary."""
+    start_contact_stream(spark, root, base, None, channels).awaitTermination()
+    return current_summary(spark, base)

@@ -151,19 +151,27 @@ def expand_daily_contacts(attendances: DataFrame, seed: int) -> DataFrame:
                        F.when(voice, aht).cast("bigint").alias("aht_seconds"))
 
 
-def number_by_group(df: DataFrame, group: str, tiebreak: list[str], out: str = "number") -> DataFrame:
-    """Number rows 1..n in ``group`` order (ties in ``tiebreak`` order) without
-    a global window: rows are counted per (group, partition), a small table
-    of (groups x partitions) offsets is broadcast, and rows are numbered
-    inside each (group, partition) cell.  ``group`` must have few values."""
-    tagged = df.withColumn("_pid", F.spark_partition_id())
-    cells = tagged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = cells.select(group, "_pid", (F.sum("_n").over(Window.orderBy(group, "_pid"))
-                                           - F.col("_n")).alias("_offset"))
-    cell = Window.partitionBy(group, "_pid").orderBy(*tiebreak)
-    return (tagged.join(F.broadcast(offsets), [group, "_pid"])
-            .withColumn(out, (F.col("_offset") + F.row_number().over(cell)).cast("bigint"))
-            .drop("_pid", "_offset"))
+def number_by_group(df: DataFrame, group: str, tiebreak: list[str], out: str = "number",
+                    buckets: int = 256) -> DataFrame:
+    """Number rows 1..n in ``group`` order (ties in any order) without a
+    global window.
+
+    Rows fall into cells (group, hash bucket of the tiebreak columns); the
+    cells are counted, a small table of (groups x buckets) offsets is
+    broadcast, and rows are numbered inside their cell.  Cells are a pure
+    function of the row, so numbering does not depend on how partitions are
+    placed or re-read, nor on the session's partition count.  ``group`` must
+    have few values; ``buckets`` sets how many tasks share each group.
+    """
+    cell = F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(buckets))
+    tagged = df.withColumn("_cell", cell)
+    cells = tagged.groupBy(group, "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = cells.select(group, "_cell", (F.sum("_n").over(Window.orderBy(group, "_cell"))
+                                            - F.col("_n")).alias("_offset"))
+    within = Window.partitionBy(group, "_cell").orderBy(*tiebreak)
+    return (tagged.join(F.broadcast(offsets), [group, "_cell"])
+            .withColumn(out, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
+            .drop("_cell", "_offset"))
 
 
 def assign_roster(people: DataFrame, calendar: DataFrame, seed: int,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.durations import mmss_label
 from switchboard.functions.formatting import pct_tenths_label, safe_ratio, signed_thousands
-from switchboard.operators.calendar import (day_attributes, month_key, month_spine,
+from switchboard.operators.calendar import (day_attributes, month_spine,
                                             week_spine)
 
 UP_COLOR = "#4E9F3D"

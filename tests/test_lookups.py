@@ -1,8 +1,5 @@
 """Lookup dimensions and channel routing round trips."""
 
-from pyspark.sql import functions as F
-
-from switchboard import schema as S
 from switchboard.functions.durations import hms_seconds
 from switchboard.operators import contacts, lookups
 from switchboard.plans import common

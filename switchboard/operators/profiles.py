@@ -65,14 +65,23 @@ def daily_volume(feeds: dict[S.Channel, DataFrame], calendar: DataFrame) -> Data
 
 def forecast_daily_volume(volume: DataFrame, cutoff, horizon_end, lookback_weeks: int = 8) -> DataFrame:
     """Seasonal-mean forecast: each future day gets the mean volume of the same
-    weekday over the last ``lookback_weeks`` weeks up to ``cutoff``.
+    weekday over the channel's last ``lookback_weeks`` weeks with any volume
+    up to ``cutoff`` (weeks without any contact, such as shutdown weeks, do not
+    drag the level down).
 
     ``cutoff`` and ``horizon_end`` are date Columns; history is one row per
     channel and day, so every step runs on bounded data.
     """
-    hist = volume.filter((F.col("dates") <= cutoff)
-                         & (F.col("dates") > F.date_sub(cutoff, 7 * lookback_weeks)))
-    profile = (hist.groupBy("channel", F.dayofweek("dates").alias("_dow"))
+    week = F.date_sub(F.col("dates"), F.dayofweek("dates") - 1)
+    hist = volume.filter(F.col("dates") <= cutoff).withColumn("_week", week)
+    active = (hist.groupBy("channel", "_week").agg(F.sum("contacts").alias("_total"))
+              .filter(F.col("_total") > 0)
+              .withColumn("_recent", F.row_number().over(
+                  Window.partitionBy("channel").orderBy(F.col("_week").desc())))
+              .filter(F.col("_recent") <= lookback_weeks)
+              .select("channel", "_week"))
+    profile = (hist.join(active, ["channel", "_week"], "left_semi")
+               .groupBy("channel", F.dayofweek("dates").alias("_dow"))
                .agg(F.avg("contacts").alias("forecast_contacts"),
                     F.count(F.lit(1)).alias("basis_days")))
     days = (volume.select("channel").distinct()

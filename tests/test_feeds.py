@@ -79,3 +79,19 @@ def test_forecast_covers_next_month(spark, mid_root):
     days = fc.select("dates").distinct().count()
     assert days == 31 and fc.count() == 93
     assert fc.filter(F.col("forecast_contacts") < 0).count() == 0
+
+
+def test_forecast_ignores_weeks_without_contacts(spark, mid_root):
+    t = Tables(spark, mid_root)
+    volume = profiles.daily_volume(common.feeds(t), t.calendar)
+    # A made-up shutdown: the last three weeks before the cutoff lose all contacts.
+    shut = volume.withColumn("contacts", F.when(F.col("dates") > "2015-10-10", 0).otherwise(F.col("contacts")))
+    cutoff, end = F.lit("2015-10-31").cast("date"), F.lit("2015-11-30").cast("date")
+    base = profiles.forecast_daily_volume(volume.filter(F.col("dates") <= "2015-10-10"),
+                                          F.lit("2015-10-10").cast("date"), end, 8)
+    got = profiles.forecast_daily_volume(shut, cutoff, end, 8)
+
+    def level(df):
+        return df.agg(F.sum("forecast_contacts")).first()[0] / df.count()
+
+    assert abs(level(got) - level(base)) <= 0.05 * level(base)

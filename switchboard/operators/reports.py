@@ -301,3 +301,32 @@ def reconcile_daily_weekly(weekly: DataFrame, daily: DataFrame, calendar: DataFr
     dr = F.coalesce(F.col("daily_rated"), F.lit(0)).cast("bigint")
     return out.select("channel", "date_week", wr.alias("weekly_rated"), dr.alias("daily_rated"),
                       (wr == dr).alias("matches"))
+
+
+def category_mix_by_channel(daily: DataFrame, calendar: DataFrame, category: DataFrame,
+                            departments=("calls", "chats", "emails")) -> DataFrame:
+    """Contact-reason mix per department and calendar month: rated contacts
+    per reason, its share of the department's month, and the change of that
+    share from the previous calendar month.
+
+    The spine is every calendar month x department x reason (bounded by the
+    calendar and the lookup), so a reason with no contacts shows 0 and the
+    previous month is found by ``lag`` over the spine.
+    """
+    names = category.select(F.col("idx").alias("catg_id"), "category_name")
+    per = (daily.join(day_attributes(calendar, "years", "months"), "date_idx")
+           .join(names, "catg_id")
+           .groupBy("department", "years", "months", "category_name")
+           .agg(F.sum("rates").alias("contacts")))
+    reasons = names.select(F.sort_array(F.collect_set("category_name"))).scalar()
+    spine = (month_spine(calendar).withColumn("prior_month_key", F.col("month_key") - 1)
+             .withColumn("department", F.explode(F.array(*[F.lit(d) for d in departments])))
+             .withColumn("category_name", F.explode(reasons)))
+    cur = (spine.join(per, ["department", "years", "months", "category_name"], "left")
+           .withColumn("contacts", F.coalesce(F.col("contacts"), F.lit(0)).cast("bigint")))
+    month_total = F.sum("contacts").over(Window.partitionBy("department", "month_key"))
+    cur = cur.withColumn("share", safe_ratio("contacts", month_total))
+    out = attach_prior(cur, ["department", "category_name"], "month_key", "prior_month_key",
+                       ["share"])
+    return out.select("department", "years", "months", "category_name", "contacts", "share",
+                      "prior_share", (F.col("share") - F.col("prior_share")).alias("share_change"))

@@ -76,3 +76,9 @@ def reconcile_daily_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Weekly rated totals checked against the daily summary per channel and week."""
     t = Tables(spark, root)
     return reports.reconcile_daily_weekly(common.weekly(t), common.daily(t), t.calendar)
+
+
+def category_mix_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Contact-reason share per department and month, with change from the prior month."""
+    t = Tables(spark, root)
+    return reports.category_mix_by_channel(common.daily(t), t.calendar, t.category)

@@ -330,3 +330,31 @@ def category_mix_by_channel(daily: DataFrame, calendar: DataFrame, category: Dat
                        ["share"])
     return out.select("department", "years", "months", "category_name", "contacts", "share",
                       "prior_share", (F.col("share") - F.col("prior_share")).alias("share_change"))
+
+
+def attendance_punctuality_trend(attendances: DataFrame, agents: DataFrame,
+                                 calendar: DataFrame) -> DataFrame:
+    """Monthly on-time, late and absent days per line of business and hire
+    cohort.
+
+    Statuses are compared trimmed and in lower case, so 'LATE' and ' on time'
+    count with their plain spellings.  Attendance is first counted per agent
+    code, month and status, then joined to the distinct (code, line of
+    business, hire date) roster entries: a code listed under several entries
+    counts in each.
+    """
+    status = F.lower(F.trim(F.col("attendance_status")))
+    per_agent = (attendances.join(day_attributes(calendar, "years", "months"), "date_idx")
+                 .groupBy("emp_code", "years", "months")
+                 .agg(F.count(F.lit(1)).alias("days"),
+                      F.count_if(status == "on time").alias("on_time_days"),
+                      F.count_if(status == "late").alias("late_days"),
+                      F.count_if(status == "absent").alias("absent_days")))
+    roster = agents.select("emp_code", "lob", "hire_date").distinct()
+    out = (per_agent.join(roster, "emp_code")
+           .groupBy("lob", "hire_date", "years", "months")
+           .agg(*[F.sum(c).alias(c) for c in ("days", "on_time_days", "late_days", "absent_days")]))
+    return out.select("lob", F.col("hire_date").cast("bigint").alias("hire_date"), "years", "months",
+                      "days", "on_time_days", "late_days", "absent_days",
+                      safe_ratio("late_days", F.col("days") - F.col("absent_days")).alias("late_share"),
+                      safe_ratio("absent_days", "days").alias("absent_share"))

@@ -82,3 +82,9 @@ def category_mix_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Contact-reason share per department and month, with change from the prior month."""
     t = Tables(spark, root)
     return reports.category_mix_by_channel(common.daily(t), t.calendar, t.category)
+
+
+def attendance_punctuality_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly on-time, late and absent days per line of business and hire cohort."""
+    t = Tables(spark, root)
+    return reports.attendance_punctuality_trend(t.attendances, t.agents, t.calendar)

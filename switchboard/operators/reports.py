@@ -358,3 +358,33 @@ def attendance_punctuality_trend(attendances: DataFrame, agents: DataFrame,
                       "days", "on_time_days", "late_days", "absent_days",
                       safe_ratio("late_days", F.col("days") - F.col("absent_days")).alias("late_share"),
                       safe_ratio("absent_days", "days").alias("absent_share"))
+
+
+def agent_tenure_scorecard(weekly: DataFrame, agents: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Contact measures by tenure: whole months from an agent's hire day to
+    the work week's last weekday.
+
+    Weekly rows are reduced to agent x week first, then joined to the
+    distinct (code, hire date) roster entries whose hire date is a calendar
+    day; weeks before the hire day are left out.  ``handling_time`` is the
+    plain mean of the weekly truncated handling times.
+    """
+    per_week = (weekly.groupBy("employee_code", "date_week")
+                .agg(F.sum("csat").alias("yes"), F.sum("dsat").alias("no"),
+                     F.sum("handling_time").alias("ht_sum"),
+                     F.count("handling_time").alias("ht_n")))
+    hires = (agents.select(F.col("emp_code").alias("employee_code"), "hire_date").distinct()
+             .join(day_attributes(calendar, F.col("dates").alias("hire_day"), key="hire_date"),
+                   "hire_date"))
+    weeks = day_attributes(calendar, F.col("dates").alias("week_day"), key="date_week")
+    rows = (per_week.join(weeks, "date_week").join(hires, "employee_code")
+            .filter(F.col("week_day") >= F.col("hire_day"))
+            .withColumn("tenure_months",
+                        F.floor(F.months_between("week_day", "hire_day")).cast("int")))
+    out = (rows.groupBy("tenure_months")
+           .agg(F.countDistinct("employee_code").alias("agents"),
+                F.sum("yes").alias("yes"), F.sum("no").alias("no"),
+                F.sum("ht_sum").alias("ht_sum"), F.sum("ht_n").alias("ht_n")))
+    return out.select("tenure_months", "agents", (F.col("yes") + F.col("no")).alias("total"),
+                      "yes", "no", safe_ratio("yes", F.col("yes") + F.col("no")).alias("yes_rate"),
+                      safe_ratio("ht_sum", "ht_n").alias("handling_time"))

@@ -88,3 +88,9 @@ def attendance_punctuality_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly on-time, late and absent days per line of business and hire cohort."""
     t = Tables(spark, root)
     return reports.attendance_punctuality_trend(t.attendances, t.agents, t.calendar)
+
+
+def agent_tenure_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Contact measures by whole months since the agent's hire day."""
+    t = Tables(spark, root)
+    return reports.agent_tenure_scorecard(common.weekly(t), t.agents, t.calendar)

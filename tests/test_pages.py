@@ -8,7 +8,8 @@ from tests.helpers import assert_same_rows
 PAGE_QUERIES = ["monthly_overview", "contacts_by_weekday", "attendance_mix", "channel_kpi_cards",
                 "agent_week_scorecard", "agent_activity", "qa_by_team", "qa_leaderboard",
                 "qa_monthly_trend", "phone_agent_weekly_review", "reconcile_daily_weekly",
-                "category_mix_by_channel", "attendance_punctuality_trend"]
+                "category_mix_by_channel", "attendance_punctuality_trend",
+                "agent_tenure_scorecard"]
 
 
 @pytest.mark.parametrize("name", PAGE_QUERIES)

@@ -16,7 +16,8 @@ QUERIES = {name: getattr(mod, name) for mod, names in [
     (pages, ["monthly_overview", "contacts_by_weekday", "attendance_mix", "channel_kpi_cards",
              "agent_week_scorecard", "agent_activity", "qa_by_team", "qa_leaderboard",
              "qa_monthly_trend", "phone_agent_weekly_review", "reconcile_daily_weekly",
-             "category_mix_by_channel", "attendance_punctuality_trend"]),
+             "category_mix_by_channel", "attendance_punctuality_trend",
+             "agent_tenure_scorecard"]),
     (integrity, ["check_required_columns", "check_unique_keys", "check_score_range",
                  "check_foreign_keys", "check_department", "check_agent_status", "check_restrict"]),
     (simulation, ["normalize_roster", "assign_roster", "schedule_roster_days",

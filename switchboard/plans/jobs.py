@@ -242,6 +242,10 @@ def kpi_report_refresh(spark: SparkSession, root: str, out: str | None = None) -
         "variance_direction": periods.variance_direction(weekly, t.calendar, departments),
         "prior_handle_time": periods.prior_handle_time(voice, t.calendar, ("calls", "chats")),
         "rating_status": measures.rating_status(weekly),
+        "category_mix_by_channel": reports.category_mix_by_channel(daily, t.calendar, t.category),
+        "attendance_punctuality_trend": reports.attendance_punctuality_trend(
+            t.attendances, t.agents, t.calendar),
+        "agent_tenure_scorecard": reports.agent_tenure_scorecard(weekly, t.agents, t.calendar),
     }
     version = store.publish(datasets)
     return _counts(store, list(datasets), version, "dataset") \

@@ -117,7 +117,9 @@ def test_kpi_report_refresh_matches_the_queries(spark, odd_root):
     store = SnapshotStore(spark, out)
     direct = {"monthly_overview": pages.monthly_overview, "agent_week_scorecard": pages.agent_week_scorecard,
               "channel_kpi_cards": pages.channel_kpi_cards, "kpi_alerts": kpis.kpi_alerts,
-              "qa_leaderboard": pages.qa_leaderboard, "extreme_days": kpis.extreme_days}
+              "qa_leaderboard": pages.qa_leaderboard, "extreme_days": kpis.extreme_days,
+              "category_mix_by_channel": pages.category_mix_by_channel,
+              "agent_tenure_scorecard": pages.agent_tenure_scorecard}
     for name, fn in direct.items():
         expected = fn(spark, odd_root)
         got = store.read(name)

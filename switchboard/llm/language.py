@@ -176,16 +176,19 @@ def train(labelled: DataFrame, per_language: int = 1000, held_back: int = 100, l
     """Models from the columns ``doc_id``, ``text`` and ``lang``; rows with a null are left out.
 
     The sample has about ``per_language`` documents of each of the most common
-    ``languages``, chosen by the hash of their id; ``held_back`` more of each
-    calibrate the rejection.  N-grams are counted by Spark over whole texts.
+    ``languages``, chosen by the hash of their id; ``held_back`` more of each,
+    or the same share of a language with fewer documents, calibrate the
+    rejection.  N-grams are counted by Spark over whole texts.
     """
     usable = labelled.select("doc_id", "text", "lang").dropna()
     sizes = dict(usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect())
     if not sizes:
         return Models([], [], [], np.zeros(0), np.zeros((0, 3)))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) * F.element_at(
-        F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair)), F.col("lang"))
-    drawn = usable.withColumn("draw", draw).where(F.col("draw") < per_language + held_back)
+    size = F.element_at(F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair)), F.col("lang"))
+    most = per_language + held_back
+    is_aside = F.col("draw") < F.least(F.lit(held_back), F.floor(size * held_back / most))
+    drawn = (usable.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) * size)
+             .where(F.col("draw") < most).withColumn("aside", is_aside))
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -195,10 +198,10 @@ def train(labelled: DataFrame, per_language: int = 1000, held_back: int = 100, l
                     found.update(map("".join, zip(*(text[i:] for i in range(ORDER)))))
                 yield pd.DataFrame({"lang": language, "gram": list(found), "n": list(found.values())})
 
-    counted = (drawn.where(F.col("draw") >= held_back).select("lang", "text").mapInPandas(grams, "lang string, gram string, n bigint")
+    counted = (drawn.where("not aside").select("lang", "text").mapInPandas(grams, "lang string, gram string, n bigint")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     models = Models.of({language: dict(zip(rows["gram"], rows["n"].tolist())) for language, rows in counted.groupby("lang")})
-    aside = drawn.where(F.col("draw") < held_back).select("lang", "text").toPandas()
+    aside = drawn.where("aside").select("lang", "text").toPandas()
     models.calibrate({language: list(texts) for language, texts in aside.groupby("lang")["text"]})
     return models
 

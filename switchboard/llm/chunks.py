@@ -1,7 +1,7 @@
 """Removal of repeated passages by content-defined chunks.
 
 A gear hash rolls over the characters of each text and cuts it where the hash
-of the last sixteen characters has five zero bits.  Cuts depend on the
+of the last sixteen characters has four zero bits.  Cuts depend on the
 characters around them only, so a passage is cut alike in every document that
 has it, whatever stands before it.  Equal chunks meet by digest; consecutive
 chunks that all occurred before make up a repeated passage.
@@ -36,7 +36,7 @@ def cuts(codes: np.ndarray, least: int = 16, most: int = 256) -> np.ndarray:
         rolled = rolled.copy()
         rolled[step:] += before
         step *= 2
-    found = np.flatnonzero((rolled >> np.uint32(REACH - 1)) & np.uint32(31) == 0) + 1
+    found = np.flatnonzero((rolled >> np.uint32(REACH - 1)) & np.uint32(15) == 0) + 1
     ends = np.append(found[np.diff(found, prepend=0) >= least], len(codes))
     ends = ends[np.append(ends[1:] != ends[:-1], True)]
     gaps = np.diff(ends, prepend=0)
@@ -77,15 +77,16 @@ def chunks(docs: DataFrame) -> DataFrame:
         run, "doc_id bigint, start int, end int, n_words int, digest bigint")
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
+def repeated_passages(docs: DataFrame, least_words: int = 15) -> DataFrame:
     """Passages that occurred before, in an earlier document or earlier in the same one.
 
     Returns ``doc_id``, ``start``, ``end`` (characters), ``n_words`` and
     ``first_doc_id``, ``first_start``: where the passage's first chunk stands
     in the document that keeps it, the one with the smallest id.  A passage
     counts from ``least_words`` words in whole chunks.  The partial chunks at
-    its edges, about 60 characters together, are not part of it.  Documents with a
-    null id are left alone.
+    its edges, about ten words together, are not part of it, so that passages
+    of fifty words are found and chance repetitions of a sentence are not.
+    Documents with a null id are left alone.
     """
     all_chunks = written(chunks(docs), "chunks")
     place = F.struct("doc_id", "start")

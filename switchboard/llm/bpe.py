@@ -16,13 +16,14 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable
 
 import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.functions import pandas_udf
 
 # The split pattern of the byte-level pre-tokenizer.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -204,22 +205,20 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
     A null or empty text has no ids.  Rows are independent: repeated rows and
     null ids give one row each; other columns are ignored.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = loaded(vocabulary)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [bpe.encode(t) for t in batch["text"]]})
+    @pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        return pd.Series(map(loaded(vocabulary).encode, texts), dtype=object)
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, ids binary")
+    return docs.select("doc_id", encode("text").alias("ids"))
 
 
 def decoded(tokens: DataFrame, vocabulary: str) -> DataFrame:
     """The columns ``doc_id`` and ``ids`` with the ``text`` they stand for; null ids give an empty text."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = loaded(vocabulary)
-        for batch in batches:
-            yield batch.assign(text=[bpe.decode(i or b"") for i in batch["ids"]])
+    @pandas_udf("string")
+    def decode(ids: pd.Series) -> pd.Series:
+        return pd.Series([loaded(vocabulary).decode(i or b"") for i in ids], dtype=object)
 
-    return tokens.select("doc_id", "ids").mapInPandas(run, "doc_id bigint, ids binary, text string")
+    return tokens.select("doc_id", "ids", decode("ids").alias("text"))
 
 
 def round_trips(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -94,8 +94,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 15) -> DataFrame:
              .where("n > 1").select("digest", "first"))
     later = all_chunks.join(first, "digest").where(place > F.col("first"))
     in_text = Window.partitionBy("doc_id").orderBy("start")
-    runs = (later.withColumn("new", (F.col("start") != F.lag("end", 1, -1).over(in_text)).cast("int"))
-            .withColumn("run", F.sum("new").over(in_text)))
+    # Rows that repeat a document repeat its chunks; they neither end a run nor count again.
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (later.withColumn("reached", F.coalesce(reached, F.lit(-1)))
+            .withColumn("run", F.sum((F.col("start") > F.col("reached")).cast("int")).over(in_text))
+            .withColumn("n_words", F.when(F.col("start") >= F.col("reached"), F.col("n_words")).otherwise(0)))
     return (runs.groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
                  F.min_by("first", "start").alias("first"))

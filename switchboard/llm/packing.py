@@ -13,13 +13,13 @@ places them by number.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.functions import pandas_udf
 
-from switchboard.llm.bpe import loaded
+from switchboard.llm.bpe import encoded
 from switchboard.llm.columns import written
 
 
@@ -105,21 +105,16 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end: int = 0)
     longer document the first piece takes what is left over, so all others are
     full.  A null or empty text is the one id ``end``.
     """
-    stop = np.array([end], dtype="<u4").tobytes()
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = loaded(vocabulary)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = bpe.encode(text) + stop
-                size = len(ids) // 4
-                cuts = [0, *range(size % capacity or capacity, size + 1, capacity)] if size > capacity else [0, size]
-                rows += [(doc_id, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    stop = F.lit(end.to_bytes(4, "little"))
+    whole = encoded(docs, vocabulary).select("doc_id", F.concat("ids", stop).alias("ids"))
+    size = F.octet_length("ids") / 4
+    # The last piece ends with the document, and each piece before it one capacity earlier.
+    last = F.ceil(size / capacity).cast("int") - 1
+    to = (size - (last - F.col("piece")) * capacity).cast("bigint")
+    start = F.greatest(to - capacity, F.lit(0).cast("bigint"))
+    return (whole.select("doc_id", "ids", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
+            .select("doc_id", "piece", start.alias("start"), (to - start).alias("length"),
+                    F.substring("ids", (4 * start + 1).cast("int"), (4 * (to - start)).cast("int")).alias("ids")))
 
 
 def pack(parts: DataFrame, capacity: int = 2048, together: int = 200_000) -> DataFrame:
@@ -153,22 +148,22 @@ def pack(parts: DataFrame, capacity: int = 2048, together: int = 200_000) -> Dat
         sequence += times
     table = {length: tuple(np.array(x, dtype=np.int64) for x in zip(*rows)) for length, rows in slots.items()}
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            lengths = batch["length"].to_numpy()
-            number = batch["_number"].to_numpy() + before[first_group[lengths] + batch["_cell"].to_numpy()]
-            found = np.zeros((2, len(batch)), dtype=np.int64)
-            for length in np.unique(lengths):
-                own = lengths == length
-                first, ids, offsets = table[length]
-                at = np.searchsorted(first, number[own], side="right") - 1
-                found[0, own] = ids[at] + number[own] - first[at]
-                found[1, own] = offsets[at]
-            yield batch.drop(columns=["_cell", "_number"]).assign(sequence_id=found[0], offset=found[1])
-
-    order = F.row_number().over(Window.partitionBy("length", "_cell").orderBy("doc_id", "piece")) - 1
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parts.schema)
-    return celled.withColumn("_number", order).mapInPandas(place, f"{schema}, sequence_id bigint, offset bigint")
+    @pandas_udf("sequence_id bigint, offset bigint")
+    def place(length: pd.Series, cell: pd.Series, order: pd.Series) -> pd.DataFrame:
+        lengths = length.to_numpy()
+        number = order.to_numpy() - 1 + before[first_group[lengths] + cell.to_numpy()]
+        found = np.zeros((2, len(lengths)), dtype=np.int64)
+        for one in np.unique(lengths):
+            own = lengths == one
+            first, ids, offsets = table[one]
+            at = np.searchsorted(first, number[own], side="right") - 1
+            found[0, own] = ids[at] + number[own] - first[at]
+            found[1, own] = offsets[at]
+        return pd.DataFrame({"sequence_id": found[0], "offset": found[1]})
+
+    order = F.row_number().over(Window.partitionBy("length", "_cell").orderBy("doc_id", "piece"))
+    return (celled.withColumn("_order", order).withColumn("_place", place("length", "_cell", "_order"))
+            .select(*parts.columns, "_place.sequence_id", "_place.offset"))
 
 
 def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end: int = 0) -> DataFrame:

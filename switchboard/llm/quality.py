@@ -58,12 +58,15 @@ def bucket(hashed: Column, size: int) -> Column:
     return F.pmod(hashed, F.lit(size)).cast("int")
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame, size: int, trusted: int) -> DataFrame:
+def log_ratios(docs: DataFrame, labels: DataFrame, size: int, trusted: int, prior: float) -> DataFrame:
     """One row with the log ratio of every bucket, as the array ``ratios``.
 
     The raw corpus is all of ``docs``.  Trusted text comes from at most
     ``trusted`` documents that ``labels`` gives the quality 1, chosen by the
-    hash of their id.  Both multinomials start from one n-gram in each bucket.
+    hash of their id.  Counts of the corpus are scaled to the size of the
+    trusted text, and both multinomials start from ``prior`` n-grams in each
+    bucket, so that buckets that few trusted n-grams could reach say little.
+    Without trusted documents all ratios are 0.
     """
     good = (labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted).withColumn("good", F.lit(1)))
@@ -77,21 +80,21 @@ def log_ratios(docs: DataFrame, labels: DataFrame, size: int, trusted: int) -> D
     full = every.join(counts, "bucket", "left").fillna(0)
     row = full.agg(F.sum("raw").alias("n_raw"), F.sum("good").alias("n_good"),
                    F.sort_array(F.collect_list(F.struct("bucket", "raw", "good"))).alias("all"))
-    ratio = (lambda b: F.log((b["good"] + 1) / (F.col("n_good") + size)) - F.log((b["raw"] + 1) / (F.col("n_raw") + size)))
-    return row.select(F.when(F.col("n_good") > 0, F.transform("all", ratio))
-                      .otherwise(F.array_repeat(F.lit(0.0), size)).alias("ratios"))
+    scale = F.col("n_good") / F.greatest("n_raw", F.lit(1))
+    return row.select(F.transform("all", lambda b: F.log((b["good"] + prior) / (b["raw"] * scale + prior))).alias("ratios"))
 
 
-def rated(docs: DataFrame, labels: DataFrame, threshold: float = -0.06, size: int = 1 << 14, trusted: int = 20_000) -> DataFrame:
+def rated(docs: DataFrame, labels: DataFrame, threshold: float = -0.06, size: int = 1 << 14, trusted: int = 20_000,
+          prior: float = 16) -> DataFrame:
     """All columns of ``docs`` with its measures, ``base_failed``, ``log_ratio`` and ``kept``.
 
     A null or blank text has no words and fails.  ``base_failed`` marks texts
     of fewer than 20 words and texts with over 30 percent of their words in
     repeated windows; other documents are kept if their mean log ratio is at
-    least ``threshold``.  Without trusted documents all ratios are 0.  Columns
-    of ``docs`` with the name of a measure are replaced.
+    least ``threshold``.  Columns of ``docs`` with the name of a measure are
+    replaced.
     """
-    known = log_ratios(docs, labels, size, trusted).first()["ratios"]
+    known = log_ratios(docs, labels, size, trusted, prior).first()["ratios"]
     ratios = F.from_json(F.lit(json.dumps(known)), "array<double>")  # becomes one constant of the plan
     text = F.coalesce(F.col("text"), F.lit(""))
 

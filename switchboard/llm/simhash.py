@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.functions import pandas_udf
 
 from switchboard.llm.columns import written
 from switchboard.llm.components import connected
@@ -48,11 +49,11 @@ def simhash(text: str | None, shingle: int = 4) -> int:
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (bigint) of every row; other columns are ignored."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": [simhash(t, shingle) for t in batch["text"]]})
+    @pandas_udf("bigint")
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, fingerprint bigint")
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
 def planes(prints: np.ndarray) -> np.ndarray:

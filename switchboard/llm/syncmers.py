@@ -22,8 +22,8 @@ from switchboard.llm.columns import let, neighbours, words
 def anchors(text: Column, k: int = 4, s: int = 2) -> Column:
     """Hashes of the closed syncmers of a text, in order, repeats included.
 
-    A text with fewer than ``k`` words has one anchor, the hash of its words;
-    a null or blank text has none.
+    A short text that has none gets one anchor, the hash of all its words; a
+    null or blank text has none.
     """
     if not 1 <= s < k:
         raise ValueError("the inner run must be shorter than the k-mer")
@@ -42,8 +42,8 @@ def anchors(text: Column, k: int = 4, s: int = 2) -> Column:
             F.transform(w, lambda _, i: F.xxhash64(*(F.get(w, i + j) for j in range(s)))) if s > 2
             else neighbours(w, 1, lambda a, b: F.xxhash64(a, b)), 1, F.greatest(F.size(w) - (s - 1), F.lit(0)))
         hashed = F.transform(runs, lambda x: F.xxhash64(x)) if s == 1 else runs
-        return F.when(F.size(w) == 0, F.array().cast("array<bigint>")).when(
-            F.size(w) < k, F.array(F.xxhash64(w))).otherwise(let(hashed, chosen))
+        return F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
+            let(let(hashed, chosen), lambda a: F.when(F.size(a) == 0, F.array(F.xxhash64(w))).otherwise(a)))
 
     return let(words(text), of_words)
 

@@ -12,14 +12,17 @@ places them by number.
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from switchboard.llm.bpe import encoded
+from switchboard.llm.bpe import PIECES, byte_alphabet, loaded
 from switchboard.llm.columns import written
 
 
@@ -97,6 +100,31 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], i
     return done + [(parts, times) for alike in room.values() for parts, times in alike.items()]
 
 
+@cache
+def encoding(vocabulary: str) -> tiktoken.Encoding:
+    """The library encoder for a byte-level vocabulary file, made once in each Python worker.
+
+    The library merges in the order of ids, so the file's merges must be in that order.
+    """
+    with open(vocabulary, encoding="utf-8") as file:
+        spec = json.load(file)
+    ids, special = spec["model"]["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]}
+    merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"the merges in {vocabulary} are not in the order of their ids")
+    alphabet = byte_alphabet()
+    ranks = {bytes(map(alphabet.get, token)): number for token, number in ids.items() if token not in special}
+    return tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode(text: str | None, vocabulary: str) -> bytes:
+    """The ids of a text as little-endian unsigned 32-bit integers."""
+    try:
+        return encoding(vocabulary).encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+    except ValueError:  # the library's pattern gives up on millions of blanks in a row
+        return loaded(vocabulary).encode(text)
+
+
 def pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end: int = 0) -> DataFrame:
     """Token ids of every document followed by the id ``end``, cut where longer than a sequence.
 
@@ -106,7 +134,12 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end: int = 0)
     full.  A null or empty text is the one id ``end``.
     """
     stop = F.lit(end.to_bytes(4, "little"))
-    whole = encoded(docs, vocabulary).select("doc_id", F.concat("ids", stop).alias("ids"))
+
+    @pandas_udf("binary")
+    def tokens(texts: pd.Series) -> pd.Series:
+        return pd.Series([encode(t, vocabulary) for t in texts], dtype=object)
+
+    whole = docs.select("doc_id", F.concat(tokens("text"), stop).alias("ids"))
     size = F.octet_length("ids") / 4
     # The last piece ends with the document, and each piece before it one capacity earlier.
     last = F.ceil(size / capacity).cast("int") - 1

@@ -30,6 +30,11 @@ def test_exact_complements_are_found():
     assert packing.complement(np.bincount([5, 7], minlength=20), 10) is None
 
 
+@pytest.mark.parametrize("text", [None, "", " " * 2_000_000, "x" * 9999, "a<|endoftext|> b", "é中 it's  \n 12"])
+def test_both_encoders_agree(text):
+    assert packing.encode(text, PATH) == bpe.loaded(PATH).encode(text)
+
+
 def placed_rows(docs, capacity):
     whole = packing.pieces(docs, PATH, capacity)
     return packing.pack(whole, capacity, together=3)

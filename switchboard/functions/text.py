@@ -3,40 +3,35 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@cache
 def _fold_table() -> tuple[str, str]:
-    """Latin letters with diacritics (Latin-1 Supplement, Latin Extended-A
-    and -B, Latin Extended Additional) and the letter left when their
-    canonical decomposition drops its combining marks.
+    """Characters to replace and what to replace them with, for ``translate``.
 
-    Built from the Unicode database, not typed by hand: decomposing a
-    character and dropping its combining marks leaves the base letter.
+    Built from the Unicode database: a character becomes the base letter left
+    when its canonical decomposition loses its combining marks.  Combining
+    marks themselves stand last and have no replacement, which removes them.
+    Syllables that decompose into several letters (Hangul) stay whole.
     """
-    src, dst = [], []
-    codes = list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00))
-    for code in codes:
-        ch = chr(code)
-        base = unicodedata.normalize("NFD", ch)
-        kept = "".join(c for c in base if not unicodedata.combining(c))
-        if kept != ch and len(kept) == 1:
-            src.append(ch)
-            dst.append(kept)
-    return "".join(src), "".join(dst)
-
-
-_FOLD_FROM, _FOLD_TO = _fold_table()
-# Combining marks left over when text arrives already decomposed.
-_COMBINING = "[\\u0300-\\u036f]"
+    letters, marks = {}, []
+    for char in map(chr, range(0xC0, 0x30000)):
+        kept = "".join(c for c in unicodedata.normalize("NFD", char) if not unicodedata.combining(c))
+        if not kept:
+            marks.append(char)
+        elif kept != char and len(kept) == 1:
+            letters[char] = kept
+    return "".join([*letters, *marks]), "".join(letters.values())
 
 
 def fold_accents(text: Column | str) -> Column:
     """Remove accents: 'Ínbelito Belzúaga' -> 'Inbelito Belzuaga'; case is kept."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(F.translate(text, _FOLD_FROM, _FOLD_TO), _COMBINING, "")
+    return F.translate(text, *_fold_table())
 
 
 def initial(text: Column | str) -> Column:

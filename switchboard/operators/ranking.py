@@ -19,26 +19,22 @@ from pyspark.sql import functions as F
 
 def _bucket_of(value: Column, cuts: list, descending: bool) -> Column:
     """Order-preserving bucket number of ``value`` for ascending cut points."""
-    above = F.lit(0)
-    for c in cuts:
-        above = above + F.when(value > F.lit(c), 1).otherwise(0)
+    above = F.size(F.filter(F.lit(cuts), lambda cut: cut < value)) if cuts else F.lit(0)
     return (F.lit(len(cuts)) - above) if descending else above
 
 
 def competition_rank(df: DataFrame, score: str, rank_col: str = "rank",
-                     descending: bool = True, buckets: int | None = None) -> DataFrame:
+                     descending: bool = True, buckets: int = 200) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows with a strictly better ``score``.
 
     Rows with a NULL score get a NULL rank.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(score).desc() if descending else F.col(score).asc()
     counts = (df.filter(F.col(score).isNotNull()).groupBy(score)
               .agg(F.count(F.lit(1)).alias("_n")))
     cuts = []
-    if n > 1:
-        row = counts.select(F.percentile_approx(score, [i / n for i in range(1, n)], 1000)).first()
+    if buckets > 1:
+        row = counts.select(F.percentile_approx(score, [i / buckets for i in range(1, buckets)], 10_000)).first()
         cuts = sorted(set(row[0] or []))
     bucketed = counts.withColumn("_b", _bucket_of(F.col(score), cuts, descending))
     sizes = bucketed.groupBy("_b").agg(F.sum("_n").alias("_size"))

@@ -356,7 +356,7 @@ def attendance_punctuality_trend(attendances: DataFrame, agents: DataFrame,
            .agg(*[F.sum(c).alias(c) for c in ("days", "on_time_days", "late_days", "absent_days")]))
     return out.select("lob", F.col("hire_date").cast("bigint").alias("hire_date"), "years", "months",
                       "days", "on_time_days", "late_days", "absent_days",
-                      safe_ratio("late_days", F.col("days") - F.col("absent_days")).alias("late_share"),
+                      safe_ratio("late_days", F.col("on_time_days") + F.col("late_days")).alias("late_share"),
                       safe_ratio("absent_days", "days").alias("absent_share"))
 
 

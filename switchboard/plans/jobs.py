@@ -11,10 +11,11 @@ DataFrame reporting what it wrote, read back from the written files.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard import schema as S
+from switchboard.functions.durations import hms_seconds
 from switchboard.operators import calendar as cal
 from switchboard.operators import changes, contacts, loading, measures, periods, quality, reports
 from switchboard.operators import rollups
@@ -64,6 +65,33 @@ def export_tables_csv(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.createDataFrame(parts, "file string, header string, data_rows bigint")
 
 
+def reload_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the nine tables as CSV, load the files into typed tables and
+    compare: rows written and loaded, NULLs, and written rows that no loaded
+    row equals, repeated rows paired one by one."""
+    t = Tables(spark, root)
+    folder = new_run_dir(spark, "reload_csv_export")
+    files = run_concurrently([lambda s=s: csvio.write_csv(t.read(s.table), s, folder)
+                              for s in csvio.CSV_FILES], 4)
+    store = _store(spark, "reload_csv_export", out)
+    version = store.publish({s.table: csvio.read_csv(spark, path, s)
+                             for s, (path, _) in zip(csvio.CSV_FILES, files)})
+
+    def compare(spec: csvio.CsvFile, written: int) -> DataFrame:
+        loaded = store.read(spec.table, version)
+        types = dict(loaded.dtypes)
+        source = t.read(spec.table).select(*[
+            (hms_seconds(F.col(c)) if c == "aht" else F.col(c)).cast(types[c]).alias(c)
+            for c in spec.columns])
+        changed = source.exceptAll(loaded).agg(F.count(F.lit(1)).alias("rows_changed"))
+        nulls = sum((F.count_if(F.col(c).isNull()) for c in spec.columns), F.lit(0).cast("bigint"))
+        return (loaded.agg(F.count(F.lit(1)).alias("rows_loaded"), nulls.alias("nulls")).join(changed)
+                .select(F.lit(spec.file).alias("file"), F.lit(written).cast("bigint").alias("rows_written"),
+                        "rows_loaded", "nulls", "rows_changed"))
+
+    return _union([compare(s, n) for s, (_, n) in zip(csvio.CSV_FILES, files)])
+
+
 def publish_rollups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the eight reporting views as one new version; report row counts."""
     t = Tables(spark, root)
@@ -132,8 +160,9 @@ def cascade_key_update(spark: SparkSession, root: str, out: str | None = None,
     """Renumber the calendar keys of one weekday (``idx -> idx + offset``).
 
     Hire dates and attendance follow the change; audits and contacts
-    restrict it.  When any restricting row refers to a changed key nothing is
-    written and the blocking columns are reported; otherwise the renumbered
+    restrict it.  When any restricting row refers to a changed key, or two days
+    would get the same key, nothing is written and the blocking columns are
+    reported; otherwise the renumbered
     calendar, roster and attendance are published and the cascaded rows
     counted.
     """
@@ -144,7 +173,10 @@ def cascade_key_update(spark: SparkSession, root: str, out: str | None = None,
     restricting.update({f"{c.table}.date_idx": (t.feed(c), "date_idx") for c in S.CHANNELS})
     cascading = {"agents.hire_date": (t.agents, "hire_date"),
                  "attendances.date_idx": (t.attendances, "date_idx")}
-    blocks = changes.referencing_counts(restricting, mapping).filter(F.col("rows") > 0).collect()
+    twice = (changes.apply_mapping(t.calendar, "idx", mapping).groupBy("idx").count().filter("count > 1")
+             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit("calendar.idx").alias("column"), "rows"))
+    blocks = (changes.referencing_counts(restricting, mapping).unionByName(twice)
+              .filter(F.col("rows") > 0).collect())
     if blocks:
         return spark.createDataFrame([("blocked", r["column"], r["rows"]) for r in blocks],
                                      "outcome string, column string, rows bigint")
@@ -162,6 +194,13 @@ def cascade_key_update(spark: SparkSession, root: str, out: str | None = None,
 GUARD_MODES = ("fail", "quarantine")
 
 
+def _append(df: DataFrame, target: str) -> int:
+    """Append rows to a table and return how many were written."""
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
+    return int(written.get["rows"])
+
+
 def guarded_append(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Admit each feed as a batch into the channel's table after validation.
 
@@ -182,12 +221,10 @@ def guarded_append(spark: SparkSession, root: str, out: str | None = None) -> Da
             target = f"{base}/{mode}/{channel.table}"
             written = 0
             if mode == "fail" and tally["bad"] == 0:
-                checked.drop("violations").write.mode("append").parquet(target)
-                written = spark.read.parquet(target).count()
+                written = _append(checked.drop("violations"), target)
             elif mode == "quarantine":
-                good.write.mode("append").parquet(target)
+                written = _append(good, target)
                 bad.write.mode("append").parquet(f"{base}/{mode}/{channel.table}_quarantine")
-                written = spark.read.parquet(target).count()
             results.append((channel.lob, mode, tally["good"], tally["bad"], written))
         checked.unpersist()
         return results

@@ -1,5 +1,5 @@
 -- Monthly on-time, late and absent days per line of business and hire cohort;
--- the late share is of present days, the absent share of all days.
+-- the late share is of days known to be present, the absent share of all days.
 WITH per_agent AS (
     SELECT a.emp_code, c.years, c.months, count(*) AS days,
            count(*) FILTER (WHERE lower(trim(a.attendance_status)) = 'on time') AS on_time_days,
@@ -17,6 +17,6 @@ WITH per_agent AS (
     GROUP BY r.lob, r.hire_date, p.years, p.months
 )
 SELECT lob, hire_date, years, months, days, on_time_days, late_days, absent_days,
-       CAST(late_days AS DOUBLE) / nullif(days - absent_days, 0) AS late_share,
+       CAST(late_days AS DOUBLE) / nullif(on_time_days + late_days, 0) AS late_share,
        CAST(absent_days AS DOUBLE) / nullif(days, 0) AS absent_share
 FROM sums

@@ -69,6 +69,15 @@ def export_frame(df: DataFrame, spec: CsvFile) -> DataFrame:
     return df.select(*cols)
 
 
+# Quotes are doubled and blanks at the edges of values kept, as in PostgreSQL's CSV format.
+FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"',
+          "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+# What the reader gives for a quoted empty text, to tell it from NULL, which has no quotes.
+EMPTY = "\0"
+
+
 def write_csv(df: DataFrame, spec: CsvFile, folder: str) -> tuple[str, int]:
     """Write one file as a folder of UTF-8 part files with a header line.
 
@@ -78,20 +87,23 @@ def write_csv(df: DataFrame, spec: CsvFile, folder: str) -> tuple[str, int]:
     target = f"{folder.rstrip('/')}/{spec.file}"
     written = Observation(f"csv-{spec.file}")
     frame = export_frame(df, spec).observe(written, F.count(F.lit(1)).alias("rows"))
-    frame.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(target)
+    frame.write.mode("errorifexists").options(**FORMAT).csv(target)
     return target, int(written.get["rows"])
 
 
 def read_csv(spark: SparkSession, path: str, spec: CsvFile) -> DataFrame:
     """Load one exported file by position into the table's columns; handling
-    time is parsed back to whole seconds."""
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    time is parsed back to whole seconds.  Agents from a file without account
+    states are active."""
+    raw = spark.read.options(**FORMAT, multiLine=True).option("emptyValue", EMPTY).csv(path)
     typed = dict(S.CONFORMED_COLUMNS[spec.table])
     cols = []
     for src, col in zip(raw.columns, spec.columns):
-        value = F.col(f"`{src}`")
+        value = F.when(F.col(f"`{src}`") == EMPTY, "").otherwise(F.col(f"`{src}`"))
         if col == "aht":
             cols.append(hms_seconds(value).alias(col))
         else:
             cols.append(value.try_cast(typed[col]).alias(col))
+    if spec.table == S.AGENTS and len(raw.columns) < len(spec.columns):
+        cols.append(F.lit(1).cast("bigint").alias("acct_status"))
     return raw.select(*cols)

@@ -103,7 +103,8 @@ def test_hhmmss_round_trip(spark, values):
 def test_fold_accents_matches_unicode_decomposition(spark):
     import unicodedata
     # Made-up names for the test.
-    names = ["Ínbelito", "Belzúaga", "Urrñaés", "Soldoano de Varñaez", "Çağrı", "Øre", "ǖber", "ß"]
+    names = ["Ínbelito", "Belzúaga", "Urrñaés", "Soldoano de Varñaez", "Çağrı", "Øre", "ǖber", "ß",
+             "Сергей", "Νίκος", "Ἀθηνᾶ", "Jose\u0301 Nu\u0301n\u0303ez", "\u05e9\u05c1", "a\u0344b"]
     got = _eval(spark, names, "v string", fold_accents)
     want = ["".join(c for c in unicodedata.normalize("NFD", n) if not unicodedata.combining(c))
             for n in names]

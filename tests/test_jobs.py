@@ -139,3 +139,44 @@ def test_load_writes_accepted_and_rejected(spark, odd_root):
     rejected = store.read(f"{S.WK_PHONE}_rejected")
     assert rejected.count() == report[S.WK_PHONE].rows_rejected
     assert rejected.filter(F.size("violations") == 0).count() == 0
+
+
+def test_csv_keeps_any_text(spark):
+    # Made-up values for the test.
+    values = [" edge ", "", None, 'say "hi"', "a,b", "back\\slash", "two\nlines", "cr\r\nlf", "é ñ", '"', " "]
+    spec = next(s for s in csvio.CSV_FILES if s.table == S.ATTENDANCES)
+    table = spark.createDataFrame([(i, "1AB", "Chat", v) for i, v in enumerate(values)],
+                                  "date_idx bigint, emp_code string, lob string, attendance_status string")
+    path, n = csvio.write_csv(table, spec, _out("csv-text"))
+    assert n == len(values)
+    assert normalized(csvio.read_csv(spark, path, spec).collect()) == normalized(table.collect())
+
+
+def test_agents_without_account_states_are_active(spark):
+    path = f"{_out('csv-agents')}/agents.csv"
+    spark.sql("SELECT 1 AS idx, 'A' AS first_name, 'B' AS last_name, '1AB' AS emp_code, "
+              "'Chat' AS lob, 5 AS hire_date").write.csv(path, header=True)
+    spec = next(s for s in csvio.CSV_FILES if s.table == S.AGENTS)
+    assert csvio.read_csv(spark, path, spec).first().acct_status == 1
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_reloaded_tables_equal_the_exported_ones(spark, request, which):
+    rows = jobs.reload_csv_export(spark, request.getfixturevalue(which)).collect()
+    assert len(rows) == 9
+    for r in rows:
+        assert r.rows_written == r.rows_loaded > 0 and r.rows_changed == 0, r
+
+
+def test_a_second_append_reports_its_own_rows(spark, small_root):
+    out = _out("append")
+    first = sorted(map(tuple, jobs.guarded_append(spark, small_root, out).collect()))
+    assert first == sorted(map(tuple, jobs.guarded_append(spark, small_root, out).collect()))
+
+
+def test_cascade_refuses_keys_that_exist(spark, small_root):
+    root, out = _out("collide-root"), _out("collide")
+    _copy_root(spark, small_root, root, drop_mondays=True)
+    report = jobs.cascade_key_update(spark, root, out, offset=1).collect()
+    assert ("blocked", "calendar.idx") in {(r.outcome, r.column) for r in report}
+    assert SnapshotStore(spark, out).latest() is None

@@ -46,3 +46,10 @@ def test_leaderboard_same_under_partitioning(spark, mid_root):
     a = _with_partitions(spark, 1, lambda: sorted(map(tuple, pages.qa_leaderboard(spark, mid_root).collect())))
     b = _with_partitions(spark, 11, lambda: sorted(map(tuple, pages.qa_leaderboard(spark, mid_root).collect())))
     assert a == b
+
+
+@pytest.mark.parametrize("partitions", [8, 400, 4000])
+def test_many_distinct_scores_under_any_partition_count(spark, partitions):
+    df = spark.range(50_000).select((F.col("id") * 7919 % 50_000).cast("double").alias("score"))
+    wrong = _with_partitions(spark, partitions, lambda: competition_rank(df, "score").where("rank != 50000 - score").count())
+    assert wrong == 0

@@ -100,7 +100,8 @@ class ByteBpe:
                 self.automaton.add_word(raw[token].decode("latin-1"), number)
         self.automaton.make_automaton()
         self.lengths = [len(t) for t in self.text]
-        self.fits = Remembered(lambda pair: pair[0] >= 0 and self.apart(*pair), remembered)
+        # A pair is one number, which is looked up faster than a tuple.
+        self.fits = Remembered(lambda pair: self.apart(*divmod(pair, self.size)), remembered)
         self.words = Remembered(self.word, remembered)
 
     def word(self, text: str) -> bytes:
@@ -127,13 +128,12 @@ class ByteBpe:
     def piece(self, data: bytes) -> list[int]:
         """The ids of one piece of the split pattern."""
         last = [-1] * (len(data) + 1)
-        fits, lengths = self.fits, self.lengths
-        for end, token in self.automaton.iter(data.decode("latin-1")):
-            end += 1
-            if last[end] < 0:
-                before = end - lengths[token]
-                if not before or fits[last[before], token]:
-                    last[end] = token
+        fits, lengths, size, done = self.fits, self.lengths, self.size, -1
+        for at, token in self.automaton.iter(data.decode("latin-1")):
+            if at != done:
+                before = at + 1 - lengths[token]
+                if not before or fits[last[before] * size + token]:
+                    last[at + 1], done = token, at
         found, end = [], len(data)
         while end:
             token = last[end]

@@ -103,9 +103,18 @@ class ByteBpe:
         # A pair is one number, which is looked up faster than a tuple.
         self.fits = Remembered(lambda pair: self.apart(*divmod(pair, self.size)), remembered)
         self.words = Remembered(self.word, remembered)
+        self.marks = {mark: self.chunk(mark) for mark in ".,;:!?"}
 
     def word(self, text: str) -> bytes:
-        """The ids of a blank and the text after it, up to the next blank."""
+        """The ids of a blank and the text after it, up to the next blank.
+
+        Letters alone are one piece, and a mark behind them is another.
+        """
+        if text.isalpha():
+            ids = self.piece(b" " + text.encode())
+            return struct.pack(f"<{len(ids)}I", *ids)
+        if text[-1:] in self.marks and text[:-1].isalpha():
+            return self.words[text[:-1]] + self.marks[text[-1]]
         if not text or text[0].isspace() or text[-1].isspace():
             raise Spaced
         return self.chunk(" " + text)

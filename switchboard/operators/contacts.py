@@ -41,13 +41,14 @@ def latest_deliveries(contacts: DataFrame, with_deliveries: bool = True) -> Data
     ``max_by`` over a struct is an ordinary aggregate, so Spark combines it
     map-side before the shuffle; redeliveries of one contact are a handful of
     rows, so no key is hot.  Rows with equal ``received_at`` are copies of one
-    delivery.  Merging the output again with already merged rows changes
-    nothing, since each merged row keeps its latest ``received_at``.
+    delivery.  Rows that were merged before carry their ``deliveries``, which
+    are added up; any other row is one delivery.
     """
     value = F.struct("received_at", "date_idx", "emp_code", "catg_id", "aht_seconds", "rating")
     aggs = [F.max_by(value, F.col("received_at")).alias("_v")]
     if with_deliveries:
-        aggs.append(F.count(F.lit(1)).alias("deliveries"))
+        stored = F.sum("deliveries") if "deliveries" in contacts.columns else F.count(F.lit(1))
+        aggs.append(stored.alias("deliveries"))
     merged = contacts.groupBy("channel", "contact_id").agg(*aggs)
     cols = ["channel", "contact_id", "_v.date_idx", "_v.emp_code", "_v.catg_id",
             "_v.aht_seconds", "_v.rating", "_v.received_at"]

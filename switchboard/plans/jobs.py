@@ -21,6 +21,7 @@ from switchboard.operators import changes, contacts, loading, measures, periods,
 from switchboard.operators import rollups
 from switchboard.plans import common
 from switchboard.session import new_run_dir
+from switchboard.sources import arrivals
 from switchboard.sources import csv as csvio
 from switchboard.sources.snapshots import SnapshotStore, new_version, run_concurrently
 from switchboard.sources.tables import Tables
@@ -112,12 +113,27 @@ def publish_rollups(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def merge_contact_redeliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One current row per contact, the latest delivery winning; written as a
-    new version of the merged table, which is returned."""
-    merged = contacts.latest_deliveries(contacts.conform_contacts(common.feeds(Tables(spark, root))))
+    """One current row per contact, the latest delivery winning; returns the merged table.
+
+    Feed files that have landed since the last version are merged into it, and
+    the new version records them with the contacts, so no delivery counts
+    twice and contacts outlive their feed files.  A merged file must not
+    change: its rows could not be told from those counted before.
+    """
     store = _store(spark, "merge_contact_redeliveries", out)
-    version = store.publish({"contacts": merged})
-    return store.read("contacts", version)
+    last = store.latest("contacts")
+    known = spark.createDataFrame([], arrivals.FILES) if last is None else store.read("files", last)
+    found = arrivals.new_files(spark, root, known)
+    files = spark.createDataFrame(found, arrivals.FILES)
+    changed = files.join(known, ["feed", "path"], "left_semi").first()
+    if changed:
+        raise ValueError(f"{changed.path} changed after it was merged")
+    if last is not None and not found:
+        return store.read("contacts", last)
+    merged = contacts.latest_deliveries(contacts.conform_contacts(arrivals.feeds_of(spark, found)))
+    if last is not None:
+        merged = contacts.latest_deliveries(merged.unionByName(store.read("contacts", last)))
+    return store.read("contacts", store.publish({"contacts": merged, "files": known.unionByName(files)}))
 
 
 def load_validated_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

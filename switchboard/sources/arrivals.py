@@ -1,0 +1,41 @@
+"""Which feed files have landed, and the rows of those a job has not read yet.
+
+A feed is a file or a folder to which files are added.  Jobs remember the
+files they have read, so a row is picked up whenever its file lands, however
+old its arrival time is.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from switchboard import schema as S
+from switchboard.sources.tables import table_path
+
+FILES = "feed string, path string, modified bigint, length bigint"
+
+
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file of the three contact feeds, from the folder listing alone: its
+    feed, path, modification time in microseconds and length."""
+    listings = [
+        (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+         .option("recursiveFileLookup", "true").load(table_path(root, c.table))
+         .select(F.lit(c.table).alias("feed"), "path",
+                 F.unix_micros("modificationTime").alias("modified"), "length"))
+        for c in S.CHANNELS]
+    return reduce(DataFrame.unionByName, listings)
+
+
+def new_files(spark: SparkSession, root: str, known: DataFrame) -> list[Row]:
+    """Landed files that are not among the known ones.  A file that changed is new."""
+    return landed_files(spark, root).join(known, ["feed", "path", "modified", "length"], "left_anti").collect()
+
+
+def feeds_of(spark: SparkSession, files: list[Row]) -> dict[S.Channel, DataFrame]:
+    """The rows of some files, for each channel that has any."""
+    paths = {c: [f.path for f in files if f.feed == c.table] for c in S.CHANNELS}
+    return {c: spark.read.parquet(*found) for c, found in paths.items() if found}

@@ -1,58 +1,39 @@
 """Incremental loading of the contact feeds in arrival batches.
 
-The curated table is kept as a log-structured set of batch deltas: each batch
-(one or more arrival days, in ``received_at`` order) appends only its own
-rows, conformed, under ``deltas/batch=<first day>~<last day>``.  Reading the
-curated table merges the deltas, the latest ``received_at`` winning per
-(channel, contact_id) -- the same merge as one pass over all deliveries.
-
-A batch folder becomes visible only when its write job commits (uncommitted
-task output stays under ``_temporary``, which readers skip), so the set of
-visible batch folders is the durable record of committed batches; a restart
-lists them and resumes after the last one.  A batch that crashed while
-committing is written again; its rows are exact copies of one delivery, so
-the merge collapses them.
-
-Every ``compact_every`` batches the merged table is written as a compacted
-snapshot ``compacted/through=<last day>``; readers take the latest snapshot
-plus only the deltas of later batches (a partition filter on the batch
-folder names), so reads stay proportional to the table, not to the history
-of deliveries.
-
-Each run first stages the feeds once, conformed and partitioned by arrival
-day; a batch then reads only its own arrival-day partitions (partition
-pruning) and appends them, so each batch costs work proportional to the
-batch, not to the feeds or the table, whatever the storage order of the
-feeds.
+A load takes the feed files that no earlier load took, and its rows are
+written in batches of arrival days.  Each batch goes to a folder of its own,
+and one row in the commit log then makes it part of the curated table.  A
+folder without such a row, as a crash leaves it, is never read: the next run
+writes the days that were not committed again.  Rows that land late are in new
+files, so their day does not matter.
+
+Reading the curated table merges the committed batches, the latest
+``received_at`` winning per (channel, contact_id).  The order of batches thus
+has no effect, and small ones are written side by side; a delivery that was
+loaded twice changes nothing.
+
+Feeds are stored in order of arrival, and the day filter reaches the Parquet
+scan, so a batch reads the row groups of its own days.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard import schema as S
 from switchboard.operators.contacts import conform_contacts, latest_deliveries
-from switchboard.sources.tables import Tables
+from switchboard.sources.arrivals import FILES, feeds_of, new_files
+from switchboard.sources.snapshots import run_concurrently
 
-_BATCH_DIR = re.compile(r"/batch=(\d{4}-\d{2}-\d{2})~(\d{4}-\d{2}-\d{2})/")
-_COMPACTED_DIR = re.compile(r"/through=(\d{4}-\d{2}-\d{2})/")
 CURATED_SCHEMA = ("channel string, contact_id bigint, date_idx bigint, emp_code string, "
                   "catg_id bigint, aht_seconds bigint, rating int, received_at timestamp_ntz")
-
-
-def _last_day(df: DataFrame | None, pattern: re.Pattern, group: int) -> _dt.date | None:
-    """The latest day named by a folder pattern among a table's files."""
-    if df is None:
-        return None
-    days = [_dt.date.fromisoformat(m.group(group))
-            for m in (pattern.search(p) for p in df.inputFiles()) if m]
-    return max(days) if days else None
+# A load begins with a row that names the folder listing its files and all of its
+# arrival days.  Each further row names the folder and the days of one batch.
+COMMITS = "load string, begins boolean, folder string, days array<date>"
 
 
 class CuratedContacts:
@@ -60,76 +41,77 @@ class CuratedContacts:
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.deltas = f"{base.rstrip('/')}/deltas"
-        self.compacted = f"{base.rstrip('/')}/compacted"
+        self.base = base.rstrip("/")
 
-    def _read(self, path: str) -> DataFrame | None:
+    def commits(self) -> list[Row]:
+        """The commit log: one row per load and one per batch."""
         try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def committed_through(self) -> _dt.date | None:
-        """The last arrival day of the committed batches (from the listing)."""
-        return _last_day(self._read(self.deltas), _BATCH_DIR, 2)
-
-    def append_batch(self, rows: DataFrame, first: _dt.date, last: _dt.date) -> None:
-        folder = f"{self.deltas}/batch={first.isoformat()}~{last.isoformat()}"
-        rows.write.mode("append").parquet(folder)
+            return (self.spark.read.schema(COMMITS).option("recursiveFileLookup", "true")
+                    .parquet(f"{self.base}/_commits").collect())
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+
+    def commit(self, rows: DataFrame, load: str, days: list[_dt.date | None], begins: bool = False) -> None:
+        """Write rows to a new folder and then make it count with one row of the log."""
+        name = uuid.uuid4().hex
+        folder = f"{'files' if begins else 'batches'}/{name}"
+        rows.write.parquet(f"{self.base}/{folder}")
+        (self.spark.range(0, 1, 1, 1)
+         .select(F.lit(load).alias("load"), F.lit(begins).alias("begins"), F.lit(folder).alias("folder"),
+                 F.array(*map(F.lit, days)).cast("array<date>").alias("days"))
+         .write.parquet(f"{self.base}/_commits/{name}"))
+
+    def rows_of(self, commits: list[Row], schema: str = CURATED_SCHEMA) -> DataFrame:
+        """What some commits wrote."""
+        folders = [f"{self.base}/{c.folder}" for c in commits]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def begin_load(self, root: str) -> None:
+        """Take the feed files that have landed since the last load, if there are any."""
+        taken = self.rows_of([c for c in self.commits() if c.begins], FILES)
+        found = new_files(self.spark, root, taken)
+        if found:
+            arrivals = conform_contacts(feeds_of(self.spark, found)).select(F.to_date("received_at")).distinct()
+            self.commit(self.spark.createDataFrame(found, FILES), uuid.uuid4().hex, [r[0] for r in arrivals.collect()], True)
+
+    def missing(self) -> list[tuple[Row, list[_dt.date | None]]]:
+        """Each load that is not complete, with its days that no batch has committed, in order."""
+        log = self.commits()
+        left = [(load, set(load.days) - {d for c in log if c.load == load.load and not c.begins for d in c.days})
+                for load in log if load.begins]
+        return [(load, sorted(days, key=lambda d: d or _dt.date.min)) for load, days in left if days]
 
     def read(self) -> DataFrame:
-        deltas = self._read(self.deltas)
-        if deltas is None:
-            return self.spark.createDataFrame([], CURATED_SCHEMA)
-        snapshots = self._read(self.compacted)
-        through = _last_day(snapshots, _COMPACTED_DIR, 1)
-        rows = deltas.drop("batch") if through is None else (
-            deltas.filter(F.col("batch") > F.lit(through.isoformat())).drop("batch")
-            .unionByName(snapshots.filter(F.col("through") == F.lit(through)).drop("through")))
-        return latest_deliveries(rows, with_deliveries=False)
-
-    def compact(self) -> None:
-        """Write the merged table as a snapshot through the last committed day."""
-        through = self.committed_through()
-        if through is None or through == _last_day(self._read(self.compacted), _COMPACTED_DIR, 1):
-            return
-        self.read().write.mode("errorifexists").parquet(f"{self.compacted}/through={through.isoformat()}")
-
-
-def stage_by_arrival_day(contacts: DataFrame, folder: str) -> DataFrame:
-    """Write conformed contacts once, partitioned by arrival day, and return
-    the staged table (its ``arrival_day`` column prunes partitions)."""
-    (contacts.withColumn("arrival_day", F.to_date("received_at"))
-     .write.mode("errorifexists").partitionBy("arrival_day").parquet(folder))
-    return contacts.sparkSession.read.parquet(folder)
+        """One row per contact: its latest delivery in the committed batches."""
+        return latest_deliveries(self.rows_of([c for c in self.commits() if not c.begins]), with_deliveries=False)
 
 
-def arrival_days(staged: DataFrame) -> list[_dt.date]:
-    """Distinct arrival days in order (one small row per day reaches the driver)."""
-    return sorted(r[0] for r in staged.select("arrival_day").distinct().collect())
+def arrived(days: list[_dt.date | None]) -> Column:
+    """Whether a row arrived from the first to the last of some sorted days; None stands for no arrival time."""
+    at, known = F.col("received_at"), [d for d in days if d is not None]
+    found = at.isNull() if None in days else F.lit(False)
+    if known:
+        start, end = (F.lit(d).cast("timestamp_ntz") for d in (known[0], known[-1] + _dt.timedelta(days=1)))
+        found = found | ((at >= start) & (at < end))
+    return found
 
 
 def run_incremental_load(spark: SparkSession, root: str, base: str, days_per_batch: int = 1,
-                         stop_after: int | None = None, compact_every: int | None = 30) -> DataFrame:
-    """Load every arrival batch after the last committed one into the curated
-    table under ``base`` and return the curated table.
+                         stop_after: int | None = None, workers: int = 8) -> DataFrame:
+    """Load the contacts that are not yet in the curated table under ``base`` and return that table.
 
-    ``stop_after`` ends the run after that many batches (a planned stop; the
-    next run resumes where it ended).
+    Takes the files that have landed since the last run, and what an earlier
+    run left undone.  ``stop_after`` ends the run after that many batches (a
+    planned stop); ``workers`` batches are written at a time.
     """
-    contacts = conform_contacts({c: Tables(spark, root).feed(c) for c in S.CHANNELS})
-    curated = CuratedContacts(spark, base)
-    through = curated.committed_through()
-    staged = stage_by_arrival_day(contacts, f"{base.rstrip('/')}/staging/{uuid.uuid4().hex}")
-    pending = [d for d in arrival_days(staged) if through is None or d > through]
-    batches = [pending[i:i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
-    if stop_after is not None:
-        batches = batches[:stop_after]
-    for n, batch in enumerate(batches, start=1):
-        first, last = batch[0], batch[-1]
-        rows = staged.filter(F.col("arrival_day").between(F.lit(first), F.lit(last))) \
-            .drop("arrival_day")
-        curated.append_batch(rows, first, last)
-        if compact_every and n % compact_every == 0:
-            curated.compact()
-    return curated.read()
+    table = CuratedContacts(spark, base)
+    table.begin_load(root)
+    batches = []
+    for load, days in table.missing():
+        contacts = conform_contacts(feeds_of(spark, table.rows_of([load], FILES).collect()))
+        batches += [(contacts, load.load, days[at:at + days_per_batch]) for at in range(0, len(days), days_per_batch)]
+    run_concurrently([lambda rows=rows, load=load, days=days: table.commit(rows.where(arrived(days)), load, days)
+                      for rows, load, days in batches[:stop_after]], workers)
+    return table.read()

@@ -4,12 +4,15 @@ restarts, re-runs and batch-size independence."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from switchboard import schema as S
 from switchboard.plans import ingestion, reference
+from switchboard.sources.arrivals import landed_files
 from switchboard.sources.tables import Tables
-from switchboard.streaming.incremental import run_incremental_load
+from switchboard.streaming import incremental
+from switchboard.streaming.incremental import CuratedContacts, run_incremental_load
 from switchboard.streaming.ingest import run_contact_stream
 from tests.helpers import assert_same_rows, normalized
 
@@ -36,15 +39,61 @@ def test_incremental_load_survives_stops_and_reruns(spark, small_root):
 
 def test_incremental_load_repeated_batch_changes_nothing(spark, small_root):
     base = _dir("inc-repeat")
-    run_incremental_load(spark, small_root, base, 30)
     first = normalized(run_incremental_load(spark, small_root, base, 30).collect())
-    # Write one committed batch a second time, as after a crash during commit.
-    deltas = os.path.join(base, "deltas")
-    batch = sorted(d for d in os.listdir(deltas) if d.startswith("batch="))[0]
-    spark.read.parquet(os.path.join(deltas, batch)).write.mode("append").parquet(os.path.join(deltas, batch))
+    table = CuratedContacts(spark, base)
+    batch = next(c for c in table.commits() if not c.begins)
+    table.commit(table.rows_of([batch]), batch.load, batch.days)
     assert normalized(run_incremental_load(spark, small_root, base, 30).collect()) == first
 
 
+def _land(spark, source, target, condition):
+    """Add the feed rows that meet a condition to the feeds in another folder."""
+    for c in S.CHANNELS:
+        Tables(spark, source).feed(c).filter(condition).write.mode("append").parquet(os.path.join(target, f"{c.table}.parquet"))
+
+
+def test_incremental_load_takes_rows_that_land_after_their_day_was_loaded(spark, small_root):
+    src, base = _dir("inc-late-src"), _dir("inc-late")
+    early = (F.hour("received_at") < 12) & (F.col("received_at") < "2015-07-01")
+    _land(spark, small_root, src, early)
+    run_incremental_load(spark, src, base, 60)
+    _land(spark, small_root, src, ~early)
+    assert normalized(run_incremental_load(spark, src, base, 60).collect()) == \
+        normalized(run_incremental_load(spark, small_root, _dir("inc-late-full"), 400).collect())
+
+
+def test_incremental_load_ignores_a_half_written_batch(spark, small_root):
+    base = _dir("inc-half")
+    full = normalized(run_incremental_load(spark, small_root, _dir("inc-half-full"), 400).collect())
+    run_incremental_load(spark, small_root, base, 60, stop_after=2)
+    table = CuratedContacts(spark, base)
+    before = table.read().count()
+    # What a crash leaves: part files of a batch, or a list of files, without a row in the log.
+    some = table.rows_of([c for c in table.commits() if not c.begins]).limit(3)
+    some.withColumn("contact_id", -F.col("contact_id")).write.parquet(os.path.join(base, "batches", "half"))
+    landed_files(spark, small_root).write.parquet(os.path.join(base, "files", "half"))
+    assert table.read().count() == before < len(full)
+    assert normalized(run_incremental_load(spark, small_root, base, 60).collect()) == full
+
+
+def test_incremental_load_reads_no_feed_when_nothing_landed(spark, small_root, monkeypatch):
+    base = _dir("inc-idle")
+    first = normalized(run_incremental_load(spark, small_root, base, 400).collect())
+    log = len(CuratedContacts(spark, base).commits())
+    monkeypatch.setattr(incremental, "feeds_of", lambda *_: pytest.fail("read a feed"))
+    assert normalized(run_incremental_load(spark, small_root, base, 400).collect()) == first
+    assert len(CuratedContacts(spark, base).commits()) == log
+
+
+def test_incremental_load_keeps_rows_without_arrival_time_and_takes_empty_feeds(spark, small_root):
+    src, base = _dir("inc-null-src"), _dir("inc-null")
+    _land(spark, small_root, src, F.lit(False))
+    assert run_incremental_load(spark, src, base).count() == 0
+    feed = Tables(spark, small_root).wk_chats.limit(5).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    feed.write.mode("append").parquet(os.path.join(src, "wk_chats.parquet"))
+    assert run_incremental_load(spark, src, base).count() == feed.select("contact_id").distinct().count()
+
+
 def test_stream_summary_matches_sql(spark, small_root):
     assert_same_rows(ingestion.contact_stream_ingest(spark, small_root, _dir("stream")),
                      reference.reference_sql("contact_stream_ingest"), small_root)
@@ -100,17 +149,3 @@ def test_stream_redelivery_moves_a_contact_between_groups(spark, small_root):
     after = {(r.date_idx, r.catg_id): (r.yes_rate, r.no_rate, r.rates)
              for r in run_contact_stream(spark, src, base).collect()}
     assert after == {(60, 1): (0, 0, 0), (61, 2): (1, 0, 1)}
-
-
-def test_compacted_reads_skip_older_deltas(spark, small_root):
-    base = _dir("inc-compact")
-    full = normalized(ingestion.incremental_contact_load(spark, small_root, _dir("inc-nocompact"),
-                                                         days_per_batch=30).collect())
-    run_incremental_load(spark, small_root, base, 30, stop_after=4, compact_every=2)
-    result = run_incremental_load(spark, small_root, base, 30, compact_every=None)
-    assert normalized(result.collect()) == full
-    from switchboard.streaming.incremental import CuratedContacts
-    fresh = CuratedContacts(spark, base).read()
-    assert any("/compacted/" in f for f in fresh.inputFiles())
-    plan = fresh._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(batch" in plan and "> 2015-" in plan

@@ -3,6 +3,7 @@ written files, and the all-or-nothing behavior of key changes."""
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,3 +181,28 @@ def test_cascade_refuses_keys_that_exist(spark, small_root):
     report = jobs.cascade_key_update(spark, root, out, offset=1).collect()
     assert ("blocked", "calendar.idx") in {(r.outcome, r.column) for r in report}
     assert SnapshotStore(spark, out).latest() is None
+
+
+def test_merge_continues_from_the_last_version(spark, small_root):
+    """Merging again changes nothing, and contacts outlive the feed files they came from."""
+    first, second, out = _out("merge-1"), _out("merge-2"), _out("merge")
+    half = F.hour("received_at") < 12
+    for root, rows in ((first, half), (second, ~half)):
+        for c in S.CHANNELS:
+            Tables(spark, small_root).feed(c).where(rows).write.parquet(f"{root}/{c.table}.parquet")
+    jobs.merge_contact_redeliveries(spark, first, out)
+    merged = normalized(jobs.merge_contact_redeliveries(spark, second, out).collect())
+    assert merged == normalized(jobs.merge_contact_redeliveries(spark, small_root).collect())
+    for root in (first, second):
+        assert normalized(jobs.merge_contact_redeliveries(spark, root, out).collect()) == merged
+
+
+def test_merge_refuses_a_merged_file_that_changed(spark, small_root):
+    root, out = _out("merge-changed"), _out("merge-changed-out")
+    for c in S.CHANNELS:
+        Tables(spark, small_root).feed(c).limit(5).write.parquet(f"{root}/{c.table}.parquet")
+    jobs.merge_contact_redeliveries(spark, root, out)
+    part = next(Path(root, "wk_chats.parquet").glob("*.parquet"))
+    os.utime(part, (0, 0))
+    with pytest.raises(ValueError, match="changed after it was merged"):
+        jobs.merge_contact_redeliveries(spark, root, out)

@@ -63,27 +63,26 @@ def daily_volume(feeds: dict[S.Channel, DataFrame], calendar: DataFrame) -> Data
             .select("channel", "dates", F.coalesce(F.col("contacts"), F.lit(0)).alias("contacts")))
 
 
-def forecast_daily_volume(volume: DataFrame, cutoff, horizon_end, lookback_weeks: int = 8) -> DataFrame:
-    """Seasonal-mean forecast: each future day gets the mean volume of the same
-    weekday over the channel's last ``lookback_weeks`` weeks with any volume
-    up to ``cutoff`` (weeks without any contact, such as shutdown weeks, do not
-    drag the level down).
+def forecast_daily_volume(volume: DataFrame, cutoff, horizon_end, half_life: float = 2.0) -> DataFrame:
+    """Forecast each future day as its weekday's mean over the whole history up
+    to ``cutoff``, times the channel's recent level against these means.
 
+    For the level, a week counts half as much as one ``half_life`` weeks later.
+    Weeks without any contact, such as shutdown weeks, don't count at all.
     ``cutoff`` and ``horizon_end`` are date Columns; history is one row per
     channel and day, so every step runs on bounded data.
     """
-    week = F.date_sub(F.col("dates"), F.dayofweek("dates") - 1)
-    hist = volume.filter(F.col("dates") <= cutoff).withColumn("_week", week)
-    active = (hist.groupBy("channel", "_week").agg(F.sum("contacts").alias("_total"))
-              .filter(F.col("_total") > 0)
-              .withColumn("_recent", F.row_number().over(
-                  Window.partitionBy("channel").orderBy(F.col("_week").desc())))
-              .filter(F.col("_recent") <= lookback_weeks)
-              .select("channel", "_week"))
-    profile = (hist.join(active, ["channel", "_week"], "left_semi")
-               .groupBy("channel", F.dayofweek("dates").alias("_dow"))
-               .agg(F.avg("contacts").alias("forecast_contacts"),
-                    F.count(F.lit(1)).alias("basis_days")))
+    hist = (volume.filter(F.col("dates") <= cutoff).withColumn("_dow", F.dayofweek("dates"))
+            .withColumn("_week", F.date_sub("dates", F.col("_dow") - 1)))
+    age = F.row_number().over(Window.partitionBy("channel").orderBy(F.col("_week").desc())) - 1
+    weeks = (hist.groupBy("channel", "_week").agg(F.sum("contacts").alias("_total")).filter(F.col("_total") > 0)
+             .select("channel", "_week", F.pow(F.lit(0.5), age / half_life).alias("_weight")))
+    profile = (hist.join(weeks, ["channel", "_week"]).groupBy("channel", "_dow")
+               .agg(F.avg("contacts").alias("_mean"), F.count(F.lit(1)).alias("basis_days"),
+                    F.sum(F.col("contacts") * F.col("_weight")).alias("_recent"), F.sum("_weight").alias("_weights")))
+    channel = Window.partitionBy("channel")
+    level = F.sum("_recent").over(channel) / F.sum(F.col("_mean") * F.col("_weights")).over(channel)
+    profile = profile.select("channel", "_dow", "basis_days", (F.col("_mean") * level).alias("forecast_contacts"))
     days = (volume.select("channel").distinct()
             .select("channel", F.explode(F.sequence(F.date_add(cutoff, 1), horizon_end)).alias("dates")))
     return (days.withColumn("_dow", F.dayofweek("dates"))

@@ -28,10 +28,10 @@ def approx_handle_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles.approx_handle_time_quantiles(common.feeds(t, (S.CHAT, S.PHONE)), t.calendar)
 
 
-def contact_volume_forecast(spark: SparkSession, root: str, lookback_weeks: int = 8) -> DataFrame:
+def contact_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily contact volume per channel forecast for the month after the calendar."""
     t = Tables(spark, root)
     cutoff = t.calendar.select(F.max("dates")).scalar()
     horizon_end = F.last_day(F.date_add(cutoff, 1))
     return profiles.forecast_daily_volume(profiles.daily_volume(common.feeds(t), t.calendar),
-                                          cutoff, horizon_end, lookback_weeks)
+                                          cutoff, horizon_end)

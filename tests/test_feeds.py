@@ -63,7 +63,7 @@ def test_forecast_beats_flat_mean_on_held_out_month(spark, mid_root):
     t = Tables(spark, mid_root)
     volume = profiles.daily_volume(common.feeds(t), t.calendar)
     cutoff, end = F.lit("2015-10-31").cast("date"), F.lit("2015-11-30").cast("date")
-    fc = profiles.forecast_daily_volume(volume, cutoff, end, 8)
+    fc = profiles.forecast_daily_volume(volume, cutoff, end)
     actual = volume.filter(F.col("dates").between("2015-11-01", "2015-11-30"))
     flat = (volume.filter(F.col("dates") <= "2015-10-31").groupBy("channel")
             .agg(F.avg("contacts").alias("flat")))
@@ -88,8 +88,8 @@ def test_forecast_ignores_weeks_without_contacts(spark, mid_root):
     shut = volume.withColumn("contacts", F.when(F.col("dates") > "2015-10-10", 0).otherwise(F.col("contacts")))
     cutoff, end = F.lit("2015-10-31").cast("date"), F.lit("2015-11-30").cast("date")
     base = profiles.forecast_daily_volume(volume.filter(F.col("dates") <= "2015-10-10"),
-                                          F.lit("2015-10-10").cast("date"), end, 8)
-    got = profiles.forecast_daily_volume(shut, cutoff, end, 8)
+                                          F.lit("2015-10-10").cast("date"), end)
+    got = profiles.forecast_daily_volume(shut, cutoff, end)
 
     def level(df):
         return df.agg(F.sum("forecast_contacts")).first()[0] / df.count()

@@ -1,8 +1,8 @@
 """Licence identification by the digest of a canonical text.
 
-Case, punctuation, white space, copyright lines and equivalent spellings don't
-change a licence.  After removing them, a text is that licence if and only if
-its digest is known, so one hash join finds the licences of a whole corpus.
+Case, punctuation, white space, copyright statements and equivalent spellings
+don't change a licence.  After removing them, a text is that licence if and only
+if its digest is known, so one hash join finds the licences of a whole corpus.
 Whole texts are looked up, and so is each of their lines, which finds one-line
 notices such as "Released under the MIT License."
 """
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from switchboard.llm.columns import let
+
 # Spellings that mean the same in a licence, each with the one it is replaced by.
 SPELLINGS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze", "artefact": "artifact",
@@ -25,6 +27,25 @@ SPELLINGS = {
     "whilst": "while", "wilful": "willful",
 }
 
+# Where a licence begins; a copyright statement on the same line ends there.
+OPENING = (r"(?= ?(?:permission is hereby granted|permission to use copy|redistribution and use|everyone is permitted"
+           r"|licensed under the))")
+
+# Copyright statements in a text of lower-case words.  "Copyright" alone doesn't make one: licences speak of copyright
+# notices and holders, and any of their words can begin a line.
+STATEMENT = "(?m)" + "|".join([
+    # The publisher of the GNU licences, whose address changes, and the places to fill in.
+    r"(?:\bcopyright\s+c\s+[\d\s]+)?\bfree\s+software\s+foundation\s+inc\b(?:\s+https?\s+fsf\s+org|(?:\s+\w+){5,14}?\s+usa\b)?",
+    r"\bcopyright\s+(?:c\s+)?(?:year|yyyy|19yy)\s+(?:your\s+name|name\s+of\s+(?:copyright\s+owner|author))",
+    # A year, the sign or "by" after the word, up to the end of the line.
+    r"^ ?(?:portions )?(?:copyright (?:c |© ?|by |(?=(?:19|20)\d\d|yyyy|year))|© ?|c (?=(?:19|20)\d\d))[^\n]*?(?:$|" + OPENING + ")",
+    r"\bcopyright (?:c|©|(?:19|20)\d\d) [^\n]{0,300}?" + OPENING,
+    # A name after the word, if a paragraph begins so.
+    r"(?:\A|(?<=\n ?\n)) ?copyright (?!(?:also|and|are|disclaimer|doctrines|holders?|if|in|interest|is|laws?|licenses?|like|notices?"
+    r"|of|on|or|owners?|ownership|permission|rights?|statement|to|treaty)\b)[^\n]*?(?:$|" + OPENING + ")",
+    r"^ ?all rights reserved\b(?: by [^\n]*)?",
+])
+
 # One-line notices that name a licence, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -101,13 +122,26 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([*LICENCES, *NOTICES], "license_id string, text string")
 
 
-def canonical(text: Column) -> Column:
-    """The words of a licence text in lower case, without copyright lines, in one spelling."""
-    kept = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n©]*(copyright|©|all rights reserved)[^\n]*$", " ")
-    plain = F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " ")
+def lines(text: Column) -> Column:
+    """The words of a text in lower case and one spelling, with single blanks; line breaks and © stay."""
     found = F.create_map(*(F.lit(x) for pair in SPELLINGS.items() for x in pair))
-    spelled = F.array_join(F.transform(F.split(F.btrim(plain), " "), lambda w: F.coalesce(found[w], w)), " ")
-    return F.when(plain.rlike(r"\b(" + "|".join(SPELLINGS) + r")\b"), spelled).otherwise(F.btrim(plain))
+
+    def spelled(plain: Column) -> Column:
+        each = F.split(F.replace(plain, F.lit("\n"), F.lit(" \n ")), " ")
+        return F.when(plain.rlike(r"\b(" + "|".join(SPELLINGS) + r")\b"), F.array_join(
+            F.transform(each, lambda w: F.coalesce(found[w], w)), " ")).otherwise(plain)
+
+    return let(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n©]+", " "), spelled)
+
+
+def without_copyright(plain: Column) -> Column:
+    """The result of ``lines`` as one line, without copyright statements."""
+    return F.btrim(F.regexp_replace(F.regexp_replace(plain, STATEMENT, " "), r"[ \n©]{2,}|[\n©]", " "))
+
+
+def canonical(text: Column) -> Column:
+    """The words of a licence text in lower case, without copyright statements, in one spelling."""
+    return without_copyright(lines(text))
 
 
 def digest(text: Column) -> Column:

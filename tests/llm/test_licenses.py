@@ -1,3 +1,5 @@
+import textwrap
+
 from switchboard.llm import licenses
 
 
@@ -11,6 +13,21 @@ def test_spelling_case_punctuation_and_copyright_lines_do_not_matter(spark, docu
     assert [rows[i].notices for i in range(3, 6)] == [["Apache-2.0"], ["MIT"], []]
 
 
+def reflowed(text, width):
+    return "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in text.split("\n\n"))
+
+
+def test_line_breaks_do_not_matter(spark, documents):
+    notice = "Copyright (c) 2020 Somebody Invented"  # made up for the test
+    texts = []
+    for name, text in licenses.LICENCES:
+        texts += [(name, reflowed(text, width)) for width in (40, 60, 70, 72, 76, 80, 100, 10_000)]
+        texts += [(name, f"{notice}\n\n{reflowed(text, 66)}"), (name, " ".join(text.split()))]
+    texts += [("MIT", " ".join(f"{notice} {licenses.MIT}".split())), ("MIT", f"Copyright Somebody Invented\n\n{licenses.MIT}")]
+    rows = licenses.scanned(documents([text for _, text in texts]), licenses.known_licences(spark)).collect()
+    assert {r.doc_id: r.license_id for r in rows} == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_licences_are_told_apart(spark):
     known = licenses.known_licences(spark)
     digests = known.select("license_id", licenses.digest(known.text).alias("d")).distinct().groupBy("d").count()

@@ -27,9 +27,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, radius=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates, one with the smallest ``doc_id``.
+
+    Of rows that repeat a document one stays.  Documents with a null
+    ``doc_id`` are compared like any other: one stays if it has no near
+    duplicate, or if none in its group has an id.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=4, radius=4)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(F.min(order)["_row"].alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -38,6 +38,17 @@ def test_all_kept_documents_are_packed(stages):
     assert room.where("n > 2048 or n != end").count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, documents):
+    base, other, third, last = (" ".join(f"{w}{i * i % 1009}" for i in range(900)) for w in "abcd")
+    near = base.replace("a1 ", "changed ", 1)
+    rows = [(5, base), (3, near), (3, near), (3, near), (None, base), (None, near + " end"),  # one group, its kept row repeated
+            (7, other), (7, other), (7, third),  # one id for two texts
+            (None, last), (None, last), (None, "no other text is like this one")]
+    kept = corpus_pipeline.without_near_duplicates(spark, documents(rows), "").collect()
+    expected = [(3, near), (7, other), (7, third), (None, last), (None, "no other text is like this one")]
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in expected)
+
+
 def test_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{data_root()}/sf0.001/{name}.parquet").where("false").write.parquet(f"{tmp_path}/{name}.parquet")

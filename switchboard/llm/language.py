@@ -5,14 +5,14 @@ The n-grams of all models lie in arrays sorted by hash, with one column of log
 probabilities per language, so that a text is scored by binary search.  The
 language with the lowest cross-entropy per character wins; a text whose
 cross-entropy is far beyond what held-back documents of that language have is
-rejected.
+rejected.  Languages with few documents have the limits usual for the others.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql.functions import pandas_udf
 
 ORDER = 4
 DISCOUNT = 0.75
+ALPHABET = 140_000  # letters in Unicode
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,6 +79,21 @@ def kneser_ney(counts: dict[str, int], order: int = ORDER) -> tuple[dict[str, fl
     return probability, weight
 
 
+def gram_counts(texts: Iterable[str]) -> Counter:
+    """How often each n-gram of the full length occurs in the letters of some texts."""
+    found: Counter = Counter()
+    for text in map(letters, texts):
+        found.update(map("".join, zip(*(text[i:] for i in range(ORDER)))))
+    return found
+
+
+def usual(each: list[np.ndarray]) -> tuple[float, float, float]:
+    """Mean of the characters' cross-entropies in some documents, and its variance between and within them."""
+    means, sizes = np.array([e.mean() for e in each]), np.array([len(e) for e in each])
+    mean = float(np.average(means, weights=sizes))
+    return mean, float(np.average((means - mean) ** 2, weights=sizes)), float(np.average([e.var() for e in each], weights=sizes))
+
+
 @dataclass
 class Models:
     """The models of all languages: per length, sorted hashes and a row of logarithms for each."""
@@ -90,9 +106,14 @@ class Models:
 
     @classmethod
     def of(cls, counts: dict[str, dict[str, int]], order: int = ORDER) -> "Models":
+        """Models from the n-grams of each language.
+
+        A letter that a language doesn't have is as unlikely in all of them, so
+        that a language with few letters doesn't win texts in other scripts.
+        """
         languages = sorted(counts)
         models = [kneser_ney(counts[language], order) for language in languages]
-        unseen = [math.log(1 / (sum(len(g) == 1 for g in p) + 1)) for p, _ in models]
+        unseen = [-math.log(ALPHABET)] * len(languages)
 
         def logarithm(at: int, gram: str) -> float:
             probability, weight = models[at]
@@ -159,17 +180,41 @@ class Models:
         accepted = not entropy[best] > mean + strictness * math.sqrt(between + within / len(each))
         return self.languages[best], float(score), accepted
 
-    def calibrate(self, texts: dict[str, list[str]]) -> None:
-        """Set each language's usual cross-entropy: its mean, and its variance between and within documents."""
+    def calibrate(self, texts: dict[str, list[str]], few: dict[str, list[str]] | None = None) -> None:
+        """Set each language's usual cross-entropy: its mean, and its variance between and within documents.
+
+        ``texts`` were held back from the models.  A language with fewer than
+        two of them gets the medians of the others: a model of few documents is
+        flat, and by its own measure noise would be usual.  If no language has
+        enough, those in ``few``, with all their documents, are cross-validated.
+        """
         for at, language in enumerate(self.languages):
             each = [-self.logarithms(t)[:, at].astype(np.float64) for t in map(letters, texts.get(language, [])) if len(t) > 2]
-            if len(each) < 2:
-                continue
-            means, sizes = np.array([e.mean() for e in each]), np.array([len(e) for e in each])
-            within = float(np.average([e.var() for e in each], weights=sizes))
-            mean = float(np.average(means, weights=sizes))
-            between = float(np.average((means - mean) ** 2, weights=sizes))
-            self.limits[at] = mean, between, within
+            if len(each) > 1:
+                self.limits[at] = usual(each)
+        known = np.isfinite(self.limits[:, 0])
+        if not known.any():
+            for at, language in enumerate(self.languages):
+                each = self.cross_validated((few or {}).get(language, []))
+                if each:
+                    self.limits[at] = usual(each)
+            known = np.isfinite(self.limits[:, 0])
+        if known.any():
+            self.limits[~known] = np.median(self.limits[known], axis=0)
+
+    def cross_validated(self, texts: list[str], folds: int = 5) -> list[np.ndarray]:
+        """The characters' cross-entropies in each text, by models of the texts in other folds."""
+        texts = [t for t in map(letters, texts) if len(t) > 2]
+        if len(texts) == 1:  # its two halves
+            words = texts[0].split()
+            texts = [t for t in map(" ".join, (words[::2], words[1::2])) if t]
+        found = []
+        for fold in range(min(folds, len(texts))):
+            counts = gram_counts(t for i, t in enumerate(texts) if i % folds != fold)
+            if counts:
+                model = Models.of({"": counts})
+                found += [-model.logarithms(letters(t))[:, 0].astype(np.float64) for t in texts[fold::folds]]
+        return found
 
 
 def train(labelled: DataFrame, per_language: int = 1000, held_back: int = 100, languages: int = 200) -> Models:
@@ -178,7 +223,8 @@ def train(labelled: DataFrame, per_language: int = 1000, held_back: int = 100, l
     The sample has about ``per_language`` documents of each of the most common
     ``languages``, chosen by the hash of their id; ``held_back`` more of each,
     or the same share of a language with fewer documents, calibrate the
-    rejection.  N-grams are counted by Spark over whole texts.
+    rejection.  Languages of which that share would be under five documents
+    hold none back.  N-grams are counted by Spark over whole texts.
     """
     usable = labelled.select("doc_id", "text", "lang").dropna()
     sizes = dict(usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect())
@@ -186,23 +232,25 @@ def train(labelled: DataFrame, per_language: int = 1000, held_back: int = 100, l
         return Models([], [], [], np.zeros(0), np.zeros((0, 3)))
     size = F.element_at(F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair)), F.col("lang"))
     most = per_language + held_back
-    is_aside = F.col("draw") < F.least(F.lit(held_back), F.floor(size * held_back / most))
+    share = F.floor(size * held_back / most)
+    is_few = share < 5
+    is_aside = ~is_few & (F.col("draw") < F.least(F.lit(held_back), share))
     drawn = (usable.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) * size)
-             .where(F.col("draw") < most).withColumn("aside", is_aside))
+             .where(F.col("draw") < most).withColumn("aside", is_aside).withColumn("few", is_few))
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for language, texts in batch.groupby("lang")["text"]:
-                found: Counter = Counter()
-                for text in map(letters, texts):
-                    found.update(map("".join, zip(*(text[i:] for i in range(ORDER)))))
+                found = gram_counts(texts)
                 yield pd.DataFrame({"lang": language, "gram": list(found), "n": list(found.values())})
 
     counted = (drawn.where("not aside").select("lang", "text").mapInPandas(grams, "lang string, gram string, n bigint")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     models = Models.of({language: dict(zip(rows["gram"], rows["n"].tolist())) for language, rows in counted.groupby("lang")})
-    aside = drawn.where("aside").select("lang", "text").toPandas()
-    models.calibrate({language: list(texts) for language, texts in aside.groupby("lang")["text"]})
+    measured = drawn.where("aside or few").select("lang", "text", "few").toPandas()
+    aside, few = ({language: list(texts) for language, texts in rows.groupby("lang")["text"]}
+                  for rows in (measured[~measured["few"]], measured[measured["few"]]))
+    models.calibrate(aside, few)
     return models
 
 

@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,25 @@ def test_other_languages_are_rejected(models):
         assert not models.identify(text)[2]
 
 
+def test_a_language_with_few_documents_does_not_take_foreign_text(spark, labelled):
+    dutch = ["de kat zit op de mat en kijkt naar buiten", "morgen gaan wij met de trein naar het strand",
+             "het regent al de hele dag in de stad", "zij leest een boek over de geschiedenis van het land",
+             "de kinderen spelen in de tuin achter het huis", "ik heb vandaag brood en kaas gekocht op de markt",
+             "hij werkt sinds vorig jaar bij een klein bedrijf", "wij eten vanavond soep met groenten uit de tuin",
+             "de winkel is op zondag de hele dag gesloten", "kun je mij vertellen hoe laat het nu is"]
+    draw = random.Random(1)
+    noise = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(60))
+    foreign = [noise, "Съешь ещё этих мягких французских булок, да выпей чаю. " * 4,
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. " * 4]
+    for n in (1, 10):
+        few = spark.createDataFrame([(10**12 + i, t, "nl") for i, t in enumerate(dutch[:n])], "doc_id bigint, text string, lang string")
+        models = language.train(labelled.select("doc_id", "text", "lang").union(few))
+        assert [models.identify(t)[2] for t in foreign] == [False] * 3
+        assert all(models.identify(t)[::2] == ("nl", True) for t in dutch[:n])
+    alone = language.train(few)
+    assert alone.identify(dutch[0])[2] and not alone.identify(foreign[1])[2]
+
+
 def test_odd_texts(documents, odd_texts, models):
     rows = language.identified(documents(odd_texts), models).collect()
     assert len(rows) == len(odd_texts)

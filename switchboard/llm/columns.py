@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -38,3 +39,17 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, keys: list[str], buckets: int, job: str) -> DataFrame:
+    """Write a table to shared storage in buckets by ``keys``, sorted by them, and read it back.
+
+    Tables with as many buckets by the same keys are joined without a shuffle.
+    """
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", new_run_dir(spark, job)).saveAsTable(name))
+    table = spark.table(name)
+    # The files stay; only their name in the catalog goes.
+    spark.sql(f"DROP TABLE {name}")
+    return table

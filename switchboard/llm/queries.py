@@ -1,7 +1,7 @@
 """The operators applied to the tables of a folder.
 
 Each query is a function of ``(spark, root)``, where ``root`` holds the tables
-``documents``, ``labels`` and ``pages``.  Queries cover whole tables and whole
+``documents``, ``labels``, ``embeddings`` and ``pages``.  Queries cover whole tables and whole
 texts.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from switchboard.llm import bpe, chunks, language, licenses, packing, quality, simhash, warc
+from switchboard.llm import bpe, chunks, clusters, language, licenses, lines, packing, quality, simhash, warc
 from switchboard.session import new_run_dir
 
 
@@ -62,3 +62,14 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "warc")
     warc.write_archives(table(spark, root, "pages"), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings with 64 components in eight clusters after ten rounds of k-means."""
+    return clusters.clustered(clusters.whole_vectors(table(spark, root, "embeddings")))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document has and loses, and the digest of the text that stays."""
+    kept = lines.without_repeated_lines(table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

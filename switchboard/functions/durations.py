@@ -45,3 +45,11 @@ def hhmmss_text(seconds: Column | str) -> Column:
                   F.format_string("%02d:%02d:%02d", F.floor(seconds / 3600).cast("bigint"),
                                   F.floor(F.pmod(seconds, F.lit(3600)) / 60).cast("bigint"),
                                   F.pmod(seconds, F.lit(60))))
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from one TIMESTAMP_NTZ column to another, fractions kept.
+
+    Both are wall-clock times, so the session's time zone plays no part.
+    """
+    return F.expr(f"cast(cast({end} - {start} as interval second) as decimal(18, 6))")

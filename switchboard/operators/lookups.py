@@ -1,4 +1,4 @@
-"""Lookup dimensions and channel routing."""
+"""Lookup dimensions, channel routing and department routing."""
 
 from __future__ import annotations
 
@@ -41,3 +41,28 @@ def split_by_channel(contacts: DataFrame, received_at: bool = True) -> dict[S.Ch
             cols.append(F.col("received_at"))
         out[channel] = contacts.filter(F.col("channel") == channel.lob).select(*cols)
     return out
+
+
+def departments_of(agents: DataFrame) -> DataFrame:
+    """The departments that the roster names for each agent code, in order."""
+    known = agents.filter(F.col("lob").isin(*S.LINES_OF_BUSINESS))
+    return known.groupBy("emp_code").agg(F.array_sort(F.collect_set("lob")).alias("departments"))
+
+
+def routed(feeds: dict[S.Channel, DataFrame], agents: DataFrame) -> DataFrame:
+    """All feed rows with the ``feed`` they come from and the ``department`` they go to.
+
+    A row goes to the department of the agent who handled it.  If the roster
+    names several for that agent, it stays with its own feed's channel or else
+    goes to the first; without any, ``department`` is NULL.  Routing rows that
+    were routed before moves none of them.  Rows of the email department have no
+    handling time.
+    """
+    out = None
+    for channel, feed in feeds.items():
+        part = feed.select(F.lit(channel.lob).alias("feed"), "*")
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    first = F.get("departments", F.lit(0))
+    department = F.when(F.array_contains("departments", F.col("feed")), F.col("feed")).otherwise(first)
+    rows = out.join(departments_of(agents), "emp_code", "left").withColumn("department", department).drop("departments")
+    return rows.withColumn("aht", F.when(~F.col("department").eqNullSafe(S.EMAIL.lob), F.col("aht")))

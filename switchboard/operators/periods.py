@@ -230,3 +230,57 @@ def kpi_alerts(daily: DataFrame, week_qa: DataFrame, calendar: DataFrame) -> Dat
                       F.col("value").cast("double").alias("value"),
                       F.col("compare").cast("double").alias("compare"),
                       (F.col("value") < F.col("compare")).alias("is_alert"))
+
+
+# Measures on the cards, and whether their change has a label.
+CARD_MEASURES = {"total": True, "yes": True, "no": True, "rate": False, "handling_time": False}
+
+
+def _with_changes(rows: DataFrame) -> DataFrame:
+    """One row per measure, with the change from its prior value, label and color."""
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(labelled).alias("labelled"),
+                                  F.col(m).cast("double").alias("value"), F.col(f"prior_{m}").cast("double").alias("prior"))
+                         for m, labelled in CARD_MEASURES.items()])
+    value, prior = F.col("value"), F.col("prior")
+    difference = F.coalesce(value, F.lit(0.0)) - prior
+    pct = safe_ratio(difference, prior)
+    return (rows.select("period", "period_start", "channel", F.inline(measures))
+            .where("not (channel = 'emails' and measure = 'handling_time')")
+            .where("channel != 'all' or measure in ('total', 'rate')")
+            .select("period", "period_start", "channel", "measure", "value", "prior", difference.alias("difference"), pct.alias("pct"),
+                    F.when(F.col("labelled"), variance_label(difference.cast("bigint"), prior.cast("bigint"))).alias("label"),
+                    F.when(F.col("measure").isin("total", "rate"), direction_color(pct)).alias("color")))
+
+
+def kpi_period_comparison(weekly: DataFrame, daily: DataFrame, calendar: DataFrame, channels) -> DataFrame:
+    """Every card's value beside those of last week and last month.
+
+    One row per week or month, channel and measure: total, yes, no, rate and
+    handling time; for all channels together total and rate, by month.  Counts
+    of periods without contacts are 0.  A weekly rollup row belongs to the month
+    of its last weekday.
+    """
+    month_start = F.make_date("years", "months", F.lit(1))
+    months = month_spine(calendar).withColumn("prior_key", F.col("month_key") - 1)
+    # Handling time is the plain mean over rollup rows, so its sum and count add up.
+    sums = {"yes": F.sum("csat"), "no": F.sum("dsat"), "seconds": F.sum("handling_time"), "timed": F.count("handling_time")}
+    per_week = weekly.groupBy("channel", "date_week").agg(*(v.alias(k) for k, v in sums.items()))
+    per_month = (per_week.join(day_attributes(calendar, "years", "months", key="date_week"), "date_week")
+                 .groupBy("channel", "years", "months").agg(*(F.sum(k).alias(k) for k in sums)))
+    by_week = _per_channel(week_spine(calendar), channels).join(per_week, ["channel", "date_week"], "left").select(
+        F.lit("week").alias("period"), F.col("week_start").alias("period_start"), "channel",
+        F.col("date_week").alias("key"), F.col("prior_date_week").alias("prior_key"), *sums)
+    by_month = _per_channel(months, channels).join(per_month, ["channel", "years", "months"], "left").select(
+        F.lit("month").alias("period"), month_start.alias("period_start"), "channel",
+        F.col("month_key").cast("bigint").alias("key"), F.col("prior_key").cast("bigint").alias("prior_key"), *sums)
+    counted = (by_week.unionByName(by_month).fillna(0, ["yes", "no"]).withColumn("total", F.col("yes") + F.col("no"))
+               .withColumn("handling_time", safe_ratio("seconds", "timed")).drop("seconds", "timed"))
+
+    overall = months.join(
+        daily.join(day_attributes(calendar, "years", "months"), "date_idx").groupBy("years", "months")
+        .agg(F.sum("yes_rate").alias("yes"), F.sum("rates").alias("total")), ["years", "months"], "left").select(
+        F.lit("month").alias("period"), month_start.alias("period_start"), F.lit("all").alias("channel"),
+        F.col("month_key").cast("bigint").alias("key"), F.col("prior_key").cast("bigint").alias("prior_key"), "yes", "total").fillna(0, ["total"])
+
+    rows = counted.unionByName(overall, allowMissingColumns=True).withColumn("rate", safe_ratio("yes", "total"))
+    return _with_changes(attach_prior(rows, ["period", "channel"], "key", "prior_key", list(CARD_MEASURES)))

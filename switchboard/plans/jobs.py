@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from switchboard import schema as S
 from switchboard.functions.durations import hms_seconds
 from switchboard.operators import calendar as cal
-from switchboard.operators import changes, contacts, loading, measures, periods, quality, reports
+from switchboard.operators import changes, contacts, loading, lookups, measures, periods, quality, reports
 from switchboard.operators import rollups
 from switchboard.plans import common
 from switchboard.session import new_run_dir
@@ -136,6 +136,33 @@ def merge_contact_redeliveries(spark: SparkSession, root: str, out: str | None =
     return store.read("contacts", store.publish({"contacts": merged, "files": known.unionByName(files)}))
 
 
+UNASSIGNED = "unassigned"
+
+
+def route_contacts_to_departments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write all contacts into one table per department, by the agent who handled them.
+
+    One pass over the feeds writes every row into its department's folder; rows
+    without a department are set aside in a folder of their own.  Returns the
+    rows written per feed and department.
+    """
+    t = Tables(spark, root)
+    store = _store(spark, "route_contacts_to_departments", out)
+    version = new_version()
+    rows = lookups.routed(common.feeds(t), t.agents)
+    store.write("departments", rows.fillna(UNASSIGNED, ["department"]), version, parts="department")
+    store.commit(version, ["departments"])
+    return (store.read("departments", version)
+            .groupBy("feed", F.nullif("department", F.lit(UNASSIGNED)).alias("department"))
+            .agg(F.count(F.lit(1)).alias("contacts")))
+
+
+def department_table(store: SnapshotStore, channel: S.Channel, version: str | None = None) -> DataFrame:
+    """One department's contacts in the layout of its feed; email has no handling time."""
+    columns = [c for c, _ in S.CONFORMED_COLUMNS[channel.table]]
+    return store.read("departments", version).filter(F.col("department") == channel.lob).select(*columns)
+
+
 def load_validated_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate, conform and publish the nine tables; rejected rows are written
     with their rules.  Nothing becomes current unless every table is written."""

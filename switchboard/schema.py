@@ -18,9 +18,14 @@ QA_SCORE = "qa_score"
 WK_CHATS = "wk_chats"
 WK_PHONE = "wk_phone"
 WK_EMAIL = "wk_email"
+# Logs beside the model's tables: waits for an agent and badge punches.
+QUEUE_CHATS = "queue_chats"
+QUEUE_PHONE = "queue_phone"
+SHIFT_PUNCHES = "shift_punches"
 
 TABLES = (CALENDAR, CATEGORY, ACCOUNT_STATES, AGENTS, ATTENDANCES, QA_SCORE,
           WK_CHATS, WK_PHONE, WK_EMAIL)
+LOGS = (QUEUE_CHATS, QUEUE_PHONE, SHIFT_PUNCHES)
 DIMENSIONS = (CALENDAR, CATEGORY, ACCOUNT_STATES, AGENTS)
 
 
@@ -32,12 +37,14 @@ class Channel:
     table: str        # raw feed table
     department: str   # name used by the daily summary and the weekly rollups
     has_aht: bool     # whether the feed carries a handling time
+    queue: str | None = None  # waiting log of a live channel
 
 
-CHAT = Channel("Chat", WK_CHATS, "chats", True)
-PHONE = Channel("Phone", WK_PHONE, "calls", True)
+CHAT = Channel("Chat", WK_CHATS, "chats", True, QUEUE_CHATS)
+PHONE = Channel("Phone", WK_PHONE, "calls", True, QUEUE_PHONE)
 EMAIL = Channel("Email", WK_EMAIL, "emails", False)
 CHANNELS = (CHAT, PHONE, EMAIL)
+LIVE_CHANNELS = (CHAT, PHONE)
 CHANNEL_BY_LOB = {c.lob: c for c in CHANNELS}
 CHANNEL_BY_DEPARTMENT = {c.department: c for c in CHANNELS}
 

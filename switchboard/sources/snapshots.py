@@ -43,10 +43,13 @@ class SnapshotStore:
     def path(self, name: str, version: str) -> str:
         return f"{self.base}/{name}/version={version}"
 
-    def write(self, name: str, df: DataFrame, version: str) -> str:
-        """Write one table of a pending version; invisible until committed."""
+    def write(self, name: str, df: DataFrame, version: str, parts: str | None = None) -> str:
+        """Write one table of a pending version; invisible until committed.
+
+        ``parts`` names a column whose values get folders of their own.
+        """
         target = self.path(name, version)
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").parquet(target, partitionBy=parts)
         return target
 
     def commit(self, version: str, names: list[str]) -> None:

@@ -13,7 +13,7 @@ from switchboard import schema as S
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in S.TABLES:
+    for name in S.TABLES + S.LOGS:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)

@@ -1,8 +1,7 @@
-"""Key changes and guarded appends.
+"""Key changes.
 
 A key change is a mapping ``old -> new`` of parent keys.  Cascading
-children follow it; restricting children block it.  A guarded append admits
-a batch of contacts only after validation.
+children follow it; restricting children block it.
 """
 
 from __future__ import annotations
@@ -34,10 +33,3 @@ def apply_mapping(df: DataFrame, col: str, mapping: DataFrame) -> DataFrame:
     out = df.join(m, df[col] == m["_old"], "left")
     return out.select(*[F.coalesce(F.col("_new"), F.col(c)).alias(c) if c == col else F.col(c)
                         for c in df.columns])
-
-
-def split_batch(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows, bad rows with their violations) of a checked batch."""
-    good = checked.filter(F.size("violations") == 0).drop("violations")
-    bad = checked.filter(F.size("violations") > 0)
-    return good, bad

@@ -69,20 +69,18 @@ def validate_rows(table: str, df: DataFrame, accepted: dict[str, DataFrame]) ->
                 .filter(F.col("_n") > 1).select(key, F.lit(True).alias(flag)))
         rows = rows.join(dups, key, "left")
         rules.append(_rule(F.col(flag), f"{key} not unique"))
+    channel = next((c for c in S.CHANNELS if c.table == table), None)
     for i, (child, col, parent, pcol) in enumerate(r for r in LOAD_REFERENCES if r[0] == table):
         flag = f"_ref{i}"
-        keys = accepted[parent].select(F.col(pcol).alias(col)).distinct() \
-            .withColumn(flag, F.lit(True))
+        # Accepted parent keys are unique; the roster also tells a contact's department and state.
+        about = [F.col("lob").alias("_lob"), F.col("acct_status").alias("_status")] if channel and parent == S.AGENTS else []
+        keys = accepted[parent].select(F.col(pcol).alias(col), F.lit(True).alias(flag), *about)
         if parent == S.CALENDAR:
             keys = F.broadcast(keys)
         rows = rows.join(keys, col, "left")
         rules.append(_rule(F.col(col).isNotNull() & F.col(flag).isNull(),
                            f"{col} not in {parent}"))
-    channel = next((c for c in S.CHANNELS if c.table == table), None)
     if channel is not None:
-        agent = accepted[S.AGENTS].select("emp_code", F.col("lob").alias("_lob"),
-                                          F.col("acct_status").alias("_status"))
-        rows = rows.join(agent, "emp_code", "left")
         rules.append(_rule(F.col("_lob").isNotNull() & (F.col("_lob") != channel.lob),
                            f'agent not in the "{channel.lob}" department'))
         rules.append(_rule(F.col("_status") > S.BLOCKED_STATUS_ABOVE, "agent account blocked"))
@@ -90,36 +88,39 @@ def validate_rows(table: str, df: DataFrame, accepted: dict[str, DataFrame]) ->
     return rows.select(*df.columns, violations.alias("violations"))
 
 
-def conform(table: str, checked: DataFrame) -> DataFrame:
-    """Accepted rows in the table's typed schema; aht in whole seconds and the
-    roster copy of the line of business dropped from attendance."""
-    cols = []
-    for col, typ in S.CONFORMED_COLUMNS[table]:
-        if table == S.ATTENDANCES and col == "lob":
-            continue
-        expr = hms_seconds(F.col("aht")) if col == "aht" else F.col(col).cast(typ)
-        cols.append(expr.alias(col))
-    return checked.filter(F.size("violations") == 0).select(*cols)
+def typed_columns(table: str) -> list[tuple[str, str]]:
+    """Columns and types of a loaded table; attendance drops its copy of the line of business."""
+    return [(c, t) for c, t in S.CONFORMED_COLUMNS[table] if (table, c) != (S.ATTENDANCES, "lob")]
+
+
+# Sort order of the facts within their files: by day, then agent, so that
+# Parquet min/max statistics let readers skip row groups by day or agent.
+SORT_KEYS = {table: ("date_idx", "emp_code") for table in (S.ATTENDANCES, S.QA_SCORE, *(c.table for c in S.CHANNELS))}
+
+
+def verdict() -> Column:
+    """Whether a checked row is accepted or rejected, as the name of its folder."""
+    return F.when(F.size("violations") == 0, "accepted").otherwise("rejected").alias("verdict")
+
 
+def judged(table: str, checked: DataFrame) -> DataFrame:
+    """Every checked row in the table's typed schema with its ``verdict``.
 
-# Write order of the facts: by day, then agent (and contact), so that Parquet
-# min/max statistics let readers skip row groups by day or agent.  The contact
-# id splits an agent holding a large share of a day across range partitions.
-CLUSTER_KEYS = {S.ATTENDANCES: ("date_idx", "emp_code"), S.QA_SCORE: ("date_idx", "emp_code"),
-                S.WK_CHATS: ("date_idx", "emp_code", "contact_id"),
-                S.WK_PHONE: ("date_idx", "emp_code", "contact_id"),
-                S.WK_EMAIL: ("date_idx", "emp_code", "contact_id")}
+    A rejected row also has the rules it broke and, in ``arrived``, the row as
+    it was delivered.
+    """
+    good = F.size("violations") == 0
+    typed = [F.when(good, F.col(c).cast(t) if c != "aht" else hms_seconds("aht")).alias(c) for c, t in typed_columns(table)]
+    delivered = F.struct(*(c for c in checked.columns if c != "violations"))
+    rows = checked.select(*typed, "violations", F.when(~good, delivered).alias("arrived"), verdict())
+    return rows.sortWithinPartitions("verdict", *SORT_KEYS[table]) if table in SORT_KEYS else rows
 
 
-def clustered(table: str, df: DataFrame) -> DataFrame:
-    """Range-partition and sort a fact table by its cluster keys."""
-    keys = CLUSTER_KEYS.get(table)
-    if keys is None:
-        return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+def accepted(table: str, loaded: DataFrame) -> DataFrame:
+    """The accepted rows of a loaded table, typed; handling time in whole seconds."""
+    return loaded.filter("verdict = 'accepted'").select(*(c for c, _ in typed_columns(table)))
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """Rejected rows as they arrived, with the rules they broke."""
-    return checked.filter(F.size("violations") > 0)
+def rejected(loaded: DataFrame) -> DataFrame:
+    """The rejected rows of a loaded table as they arrived, with the rules they broke."""
+    return loaded.filter("verdict = 'rejected'").select("arrived.*", "violations")

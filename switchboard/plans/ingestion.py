@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from switchboard.session import new_run_dir
-from switchboard.streaming.incremental import run_incremental_load
+from switchboard.streaming.deliveries import current_contacts, take_deliveries
 from switchboard.streaming.ingest import run_contact_stream
 
 
@@ -16,7 +16,9 @@ def contact_stream_ingest(spark: SparkSession, root: str, out: str | None = None
 
 
 def incremental_contact_load(spark: SparkSession, root: str, out: str | None = None,
-                             days_per_batch: int = 1) -> DataFrame:
-    """Curated contact table loaded in arrival-day batches, restartable."""
-    return run_incremental_load(spark, root, out or new_run_dir(spark, "incremental_contact_load"),
-                                days_per_batch)
+                             max_files: int | None = None) -> DataFrame:
+    """The contact table, loaded from the feed files that no earlier load under
+    ``out`` has taken, ``max_files`` of each feed at a time."""
+    base = out or new_run_dir(spark, "incremental_contact_load")
+    take_deliveries(spark, root, base, max_files)
+    return current_contacts(spark, base)

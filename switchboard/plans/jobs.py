@@ -10,7 +10,6 @@ DataFrame reporting what it wrote, read back from the written files.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +20,10 @@ from switchboard.operators import changes, contacts, loading, lookups, measures,
 from switchboard.operators import rollups
 from switchboard.plans import common
 from switchboard.session import new_run_dir
-from switchboard.sources import arrivals
 from switchboard.sources import csv as csvio
 from switchboard.sources.snapshots import SnapshotStore, new_version, run_concurrently
 from switchboard.sources.tables import Tables
+from switchboard.streaming.deliveries import deliveries, take_deliveries
 
 
 def _store(spark: SparkSession, job: str, out: str | None) -> SnapshotStore:
@@ -115,25 +114,16 @@ def publish_rollups(spark: SparkSession, root: str, out: str | None = None) -> D
 def merge_contact_redeliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One current row per contact, the latest delivery winning; returns the merged table.
 
-    Feed files that have landed since the last version are merged into it, and
-    the new version records them with the contacts, so no delivery counts
-    twice and contacts outlive their feed files.  A merged file must not
-    change: its rows could not be told from those counted before.
+    Feed files that have landed since the last merge are taken over first (see
+    ``switchboard.streaming.deliveries``), so no delivery counts twice and
+    contacts outlive their feed files.  The table stays if it holds all of them.
     """
     store = _store(spark, "merge_contact_redeliveries", out)
-    last = store.latest("contacts")
-    known = spark.createDataFrame([], arrivals.FILES) if last is None else store.read("files", last)
-    found = arrivals.new_files(spark, root, known)
-    files = spark.createDataFrame(found, arrivals.FILES)
-    changed = files.join(known, ["feed", "path"], "left_semi").first()
-    if changed:
-        raise ValueError(f"{changed.path} changed after it was merged")
-    if last is not None and not found:
-        return store.read("contacts", last)
-    merged = contacts.latest_deliveries(contacts.conform_contacts(arrivals.feeds_of(spark, found)))
-    if last is not None:
-        merged = contacts.latest_deliveries(merged.unionByName(store.read("contacts", last)))
-    return store.read("contacts", store.publish({"contacts": merged, "files": known.unionByName(files)}))
+    take_deliveries(spark, root, store.base)
+    taken, last = deliveries(spark, store.base), store.latest("contacts")
+    if last is None or store.read("contacts", last).agg(F.sum("deliveries")).first()[0] != (taken.count() or None):
+        last = store.publish({"contacts": contacts.latest_deliveries(taken)})
+    return store.read("contacts", last)
 
 
 UNASSIGNED = "unassigned"
@@ -164,38 +154,31 @@ def department_table(store: SnapshotStore, channel: S.Channel, version: str | No
 
 
 def load_validated_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Validate, conform and publish the nine tables; rejected rows are written
-    with their rules.  Nothing becomes current unless every table is written."""
+    """Validate, conform and publish the nine tables.
+
+    One write per table puts its accepted and its rejected rows, these with the
+    rules they broke, into a folder each; ``loading.accepted`` and
+    ``loading.rejected`` read them.  Nothing becomes current unless every table
+    is written.
+    """
     t = Tables(spark, root)
     store = _store(spark, "load_validated_tables", out)
     version = new_version()
     accepted: dict[str, DataFrame] = {}
-    names = []
 
     def load(table: str) -> None:
-        checked = loading.validate_rows(table, t.read(table), accepted) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        store.write(table, loading.clustered(table, loading.conform(table, checked)), version)
-        store.write(f"{table}_rejected", loading.rejected(checked), version)
-        checked.unpersist()
+        checked = loading.validate_rows(table, t.read(table), accepted)
+        store.write(table, loading.judged(table, checked), version, parts="verdict")
 
     # Tables of one level depend only on accepted tables of earlier levels,
     # so each level's tables load concurrently.
     for level in loading.LOAD_LEVELS:
         run_concurrently([lambda tb=tb: load(tb) for tb in level], len(level))
-        for table in level:
-            accepted[table] = store.read(table, version)
-            names += [table, f"{table}_rejected"]
-    store.commit(version, names)
-    parts = []
-    for n in loading.LOAD_ORDER:
-        tagged = (store.read(n, version).select(F.lit(True).alias("_ok"))
-                  .unionByName(store.read(f"{n}_rejected", version).select(F.lit(False).alias("_ok"))))
-        parts.append(tagged.agg(F.count(F.lit(1)).alias("rows_read"),
-                                F.count_if(F.col("_ok")).alias("rows_accepted"),
-                                F.count_if(~F.col("_ok")).alias("rows_rejected"))
-                     .select(F.lit(n).alias("table"), "rows_read", "rows_accepted", "rows_rejected"))
-    return _union(parts)
+        accepted |= {table: loading.accepted(table, store.read(table, version)) for table in level}
+    store.commit(version, list(loading.LOAD_ORDER))
+    return _union([store.read(n, version).agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("verdict") == "accepted").alias("rows_accepted"),
+                                              F.count_if(F.col("verdict") == "rejected").alias("rows_rejected"))
+                   .select(F.lit(n).alias("table"), "rows_read", "rows_accepted", "rows_rejected") for n in loading.LOAD_ORDER])
 
 
 def cascade_key_update(spark: SparkSession, root: str, out: str | None = None,
@@ -234,43 +217,26 @@ def cascade_key_update(spark: SparkSession, root: str, out: str | None = None,
                                  "outcome string, column string, rows bigint")
 
 
-GUARD_MODES = ("fail", "quarantine")
-
-
-def _append(df: DataFrame, target: str) -> int:
-    """Append rows to a table and return how many were written."""
-    written = Observation()
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
-    return int(written.get["rows"])
-
-
 def guarded_append(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Admit each feed as a batch into the channel's table after validation.
 
-    'fail' appends the whole batch only when no row is bad; 'quarantine'
-    appends the good rows and sets the bad ones aside with their rules.
+    'quarantine' appends the good rows and sets the bad ones aside with their
+    rules, both in one write, into the folders ``verdict=accepted`` and
+    ``verdict=rejected``.  'fail' appends the whole batch only when no row is bad.
     """
     t = Tables(spark, root)
     base = out or new_run_dir(spark, "guarded_append")
 
     def admit(channel: S.Channel) -> list[tuple]:
-        checked = quality.contact_violations(t.feed(channel), channel, t.calendar, t.category,
-                                             t.agents).persist(StorageLevel.MEMORY_AND_DISK)
-        tally = checked.agg(F.count_if(F.size("violations") == 0).alias("good"),
-                            F.count_if(F.size("violations") > 0).alias("bad")).first()
-        good, bad = changes.split_batch(checked)
-        results = []
-        for mode in GUARD_MODES:
-            target = f"{base}/{mode}/{channel.table}"
-            written = 0
-            if mode == "fail" and tally["bad"] == 0:
-                written = _append(checked.drop("violations"), target)
-            elif mode == "quarantine":
-                written = _append(good, target)
-                bad.write.mode("append").parquet(f"{base}/{mode}/{channel.table}_quarantine")
-            results.append((channel.lob, mode, tally["good"], tally["bad"], written))
-        checked.unpersist()
-        return results
+        feed, tally, good = t.feed(channel), Observation(), F.col("verdict") == "accepted"
+        (quality.contact_violations(feed, channel, t.calendar, t.category, t.agents)
+         .select("*", loading.verdict())
+         .observe(tally, F.count_if(good).alias("good"), F.count_if(~good).alias("bad"))
+         .write.mode("append").partitionBy("verdict").parquet(f"{base}/quarantine/{channel.table}"))
+        good, bad = tally.get["good"], tally.get["bad"]
+        if not bad:
+            feed.write.mode("append").parquet(f"{base}/fail/{channel.table}")
+        return [(channel.lob, "fail", good, bad, 0 if bad else good), (channel.lob, "quarantine", good, bad, good)]
 
     # The three channels are independent batches; they are admitted concurrently.
     results = [r for rs in run_concurrently([lambda c=c: admit(c) for c in S.CHANNELS], 3)

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from switchboard import schema as S
+from switchboard.streaming.deliveries import feed_stream
 from switchboard.streaming.latest import BUCKET_SIZE, COUNTS, latest_delivery_changes
 
 SUMMARY_KEYS = ["department", "date_idx", "catg_id"]
@@ -37,22 +38,20 @@ STATE_SCHEMA = ("contact_id array<bigint>, received_us array<bigint>, date_idx a
                 "catg_id array<bigint>, rating array<bigint>")
 
 
-def feed_stream(spark: SparkSession, root: str, channel: S.Channel,
-                max_files: int | None = None) -> DataFrame:
-    """One feed read as a file stream, tagged with its department."""
-    path = f"{root.rstrip('/')}/{channel.table}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    # The glob matches the table whether it is one file or a folder of parts.
-    stream = reader.parquet(path[:-1] + "[" + path[-1] + "]")
-    return stream.select(F.lit(channel.department).alias("department"),
-                         F.col("contact_id").cast("bigint").alias("contact_id"),
-                         F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_us"),
-                         F.col("date_idx").cast("bigint").alias("date_idx"),
-                         F.col("catg_id").cast("bigint").alias("catg_id"),
-                         F.col("rating").cast("int").alias("rating"))
+def counted_stream(spark: SparkSession, root: str, channel: S.Channel,
+                   max_files: int | None = None) -> DataFrame:
+    """One feed read as a file stream, tagged with its department.
+
+    Arrival times stay wall-clock times: microseconds since 1970 without a zone.
+    """
+    since = F.col("received_at") - F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return feed_stream(spark, root, channel, max_files).select(
+        F.lit(channel.department).alias("department"),
+        F.col("contact_id").cast("bigint").alias("contact_id"),
+        (since.cast("interval second").cast("decimal(18, 6)") * 1_000_000).cast("bigint").alias("received_us"),
+        F.col("date_idx").cast("bigint").alias("date_idx"),
+        F.col("catg_id").cast("bigint").alias("catg_id"),
+        F.col("rating").cast("int").alias("rating"))
 
 
 class SummarySink:
@@ -105,7 +104,7 @@ class SummarySink:
 def _changes(spark: SparkSession, root: str, channels, max_files: int | None) -> DataFrame:
     stream = None
     for channel in channels:
-        part = feed_stream(spark, root, channel, max_files)
+        part = counted_stream(spark, root, channel, max_files)
         stream = part if stream is None else stream.unionByName(part)
     bucketed = stream.withColumn("bucket", F.floor(F.col("contact_id") / BUCKET_SIZE))
     return bucketed.groupBy("department", "bucket").applyInPandasWithState(

@@ -3,16 +3,16 @@ restarts, re-runs and batch-size independence."""
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from switchboard import schema as S
 from switchboard.plans import ingestion, reference
-from switchboard.sources.arrivals import landed_files
 from switchboard.sources.tables import Tables
-from switchboard.streaming import incremental
-from switchboard.streaming.incremental import CuratedContacts, run_incremental_load
+from switchboard.streaming import deliveries
 from switchboard.streaming.ingest import run_contact_stream
 from tests.helpers import assert_same_rows, normalized
 
@@ -26,72 +26,58 @@ def test_incremental_load_matches_full_merge(spark, small_root):
                      reference.reference_sql("incremental_contact_load"), small_root)
 
 
-def test_incremental_load_survives_stops_and_reruns(spark, small_root):
-    full = normalized(ingestion.incremental_contact_load(spark, small_root, _dir("inc-full")).collect())
-    base = _dir("inc-stop")
-    run_incremental_load(spark, small_root, base, 1, stop_after=5)
-    run_incremental_load(spark, small_root, base, 7, stop_after=7)
-    resumed = run_incremental_load(spark, small_root, base, 30)
-    assert normalized(resumed.collect()) == full
-    again = run_incremental_load(spark, small_root, base, 30)
-    assert normalized(again.collect()) == full
-
-
-def test_incremental_load_repeated_batch_changes_nothing(spark, small_root):
-    base = _dir("inc-repeat")
-    first = normalized(run_incremental_load(spark, small_root, base, 30).collect())
-    table = CuratedContacts(spark, base)
-    batch = next(c for c in table.commits() if not c.begins)
-    table.commit(table.rows_of([batch]), batch.load, batch.days)
-    assert normalized(run_incremental_load(spark, small_root, base, 30).collect()) == first
-
-
-def _land(spark, source, target, condition):
+def _land(spark, source, target, condition, files=1):
     """Add the feed rows that meet a condition to the feeds in another folder."""
     for c in S.CHANNELS:
-        Tables(spark, source).feed(c).filter(condition).write.mode("append").parquet(os.path.join(target, f"{c.table}.parquet"))
+        (Tables(spark, source).feed(c).filter(condition).repartition(files)
+         .write.mode("append").parquet(os.path.join(target, f"{c.table}.parquet")))
+
+
+def test_incremental_load_survives_stops_and_reruns(spark, small_root, monkeypatch):
+    full = normalized(ingestion.incremental_contact_load(spark, small_root, _dir("inc-full")).collect())
+    src, base = _dir("inc-stop-src"), _dir("inc-stop")
+    _land(spark, small_root, src, F.lit(True), files=6)
+    rows = deliveries.conform_feed
+    # The third of six batches meets a row that ends the run.
+    third = sorted(p.name for p in Path(src, "wk_chats.parquet").glob("*.parquet"))[2]
+    broken = lambda feed, c: rows(feed, c).withColumn("rating", F.when(
+        F.input_file_name().endswith(third), F.raise_error(F.lit("stopped")).cast("int")).otherwise(F.col("rating")))
+    monkeypatch.setattr(deliveries, "conform_feed", broken)
+    with pytest.raises(StreamingQueryException):
+        deliveries.take_deliveries(spark, src, base, max_files=1)
+    monkeypatch.undo()
+    assert 0 < deliveries.deliveries(spark, base).count() < spark.read.parquet(*(f"{src}/{c.table}.parquet" for c in S.CHANNELS)).count()
+    assert normalized(ingestion.incremental_contact_load(spark, src, base, 2).collect()) == full
+    assert deliveries.take_deliveries(spark, src, base) == 0
+    assert normalized(ingestion.incremental_contact_load(spark, src, base).collect()) == full
 
 
 def test_incremental_load_takes_rows_that_land_after_their_day_was_loaded(spark, small_root):
     src, base = _dir("inc-late-src"), _dir("inc-late")
     early = (F.hour("received_at") < 12) & (F.col("received_at") < "2015-07-01")
     _land(spark, small_root, src, early)
-    run_incremental_load(spark, src, base, 60)
+    ingestion.incremental_contact_load(spark, src, base)
     _land(spark, small_root, src, ~early)
-    assert normalized(run_incremental_load(spark, src, base, 60).collect()) == \
-        normalized(run_incremental_load(spark, small_root, _dir("inc-late-full"), 400).collect())
+    assert normalized(ingestion.incremental_contact_load(spark, src, base).collect()) == \
+        normalized(ingestion.incremental_contact_load(spark, small_root, _dir("inc-late-full")).collect())
 
 
 def test_incremental_load_ignores_a_half_written_batch(spark, small_root):
     base = _dir("inc-half")
-    full = normalized(run_incremental_load(spark, small_root, _dir("inc-half-full"), 400).collect())
-    run_incremental_load(spark, small_root, base, 60, stop_after=2)
-    table = CuratedContacts(spark, base)
-    before = table.read().count()
-    # What a crash leaves: part files of a batch, or a list of files, without a row in the log.
-    some = table.rows_of([c for c in table.commits() if not c.begins]).limit(3)
-    some.withColumn("contact_id", -F.col("contact_id")).write.parquet(os.path.join(base, "batches", "half"))
-    landed_files(spark, small_root).write.parquet(os.path.join(base, "files", "half"))
-    assert table.read().count() == before < len(full)
-    assert normalized(run_incremental_load(spark, small_root, base, 60).collect()) == full
-
-
-def test_incremental_load_reads_no_feed_when_nothing_landed(spark, small_root, monkeypatch):
-    base = _dir("inc-idle")
-    first = normalized(run_incremental_load(spark, small_root, base, 400).collect())
-    log = len(CuratedContacts(spark, base).commits())
-    monkeypatch.setattr(incremental, "feeds_of", lambda *_: pytest.fail("read a feed"))
-    assert normalized(run_incremental_load(spark, small_root, base, 400).collect()) == first
-    assert len(CuratedContacts(spark, base).commits()) == log
+    full = normalized(ingestion.incremental_contact_load(spark, small_root, base).collect())
+    # What a crash leaves: part files that no finished batch lists.
+    some = deliveries.deliveries(spark, base).limit(3).withColumn("contact_id", -F.col("contact_id")).collect()
+    spark.createDataFrame(some, deliveries.DELIVERIES).drop("arrived").write.parquet(f"{base}/deliveries/arrived=2015-01-01/half")
+    assert normalized(ingestion.incremental_contact_load(spark, small_root, base).collect()) == full
 
 
 def test_incremental_load_keeps_rows_without_arrival_time_and_takes_empty_feeds(spark, small_root):
     src, base = _dir("inc-null-src"), _dir("inc-null")
     _land(spark, small_root, src, F.lit(False))
-    assert run_incremental_load(spark, src, base).count() == 0
+    assert ingestion.incremental_contact_load(spark, src, base).count() == 0
     feed = Tables(spark, small_root).wk_chats.limit(5).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
     feed.write.mode("append").parquet(os.path.join(src, "wk_chats.parquet"))
-    assert run_incremental_load(spark, src, base).count() == feed.select("contact_id").distinct().count()
+    assert ingestion.incremental_contact_load(spark, src, base).count() == feed.select("contact_id").distinct().count()
 
 
 def test_stream_summary_matches_sql(spark, small_root):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from switchboard import schema as S
+from switchboard.operators import loading
 from switchboard.plans import jobs, kpis, pages, reference, views
 from switchboard.sources import csv as csvio
 from switchboard.sources.snapshots import SnapshotStore
@@ -101,7 +102,7 @@ def test_cascade_applies_when_nothing_restricts(spark, small_root):
     cal = store.read(S.CALENDAR)
     assert cal.filter("days_week = 1 AND idx < 1000").count() == 0
     assert cal.count() == 365
-    att = store.read(S.ATTENDANCES)
+    att = loading.accepted(S.ATTENDANCES, store.read(S.ATTENDANCES))
     assert att.filter(F.col("date_idx") > 1000).count() == expected_att
 
 
@@ -132,14 +133,26 @@ def test_load_writes_accepted_and_rejected(spark, odd_root):
     out = _out("load")
     report = {r.table: r for r in jobs.load_validated_tables(spark, odd_root, out).collect()}
     store = SnapshotStore(spark, out)
-    att = store.read(S.ATTENDANCES)
+    att = loading.accepted(S.ATTENDANCES, store.read(S.ATTENDANCES))
     assert "lob" not in att.columns
     assert att.count() == report[S.ATTENDANCES].rows_accepted
     phone = store.read(S.WK_PHONE)
     assert dict(phone.dtypes)["aht"] == "bigint"
-    rejected = store.read(f"{S.WK_PHONE}_rejected")
+    rejected = loading.rejected(phone)
     assert rejected.count() == report[S.WK_PHONE].rows_rejected
     assert rejected.filter(F.size("violations") == 0).count() == 0
+    source = Tables(spark, odd_root).wk_phone
+    assert rejected.select(*source.columns).exceptAll(source).count() == 0
+
+
+def test_good_and_bad_rows_are_appended_together(spark, small_root):
+    out = _out("append-parts")
+    report = {r.channel: r for r in jobs.guarded_append(spark, small_root, out).where("mode = 'quarantine'").collect()}
+    for c in S.CHANNELS:
+        rows = spark.read.parquet(f"{out}/quarantine/{c.table}")
+        counts = dict(rows.groupBy("verdict").count().collect())
+        assert [counts.get(v, 0) for v in ("accepted", "rejected")] == [report[c.lob].accepted, report[c.lob].rejected]
+        assert rows.where("(verdict = 'accepted') != (size(violations) = 0)").count() == 0
 
 
 def test_csv_keeps_any_text(spark):
@@ -195,14 +208,3 @@ def test_merge_continues_from_the_last_version(spark, small_root):
     assert merged == normalized(jobs.merge_contact_redeliveries(spark, small_root).collect())
     for root in (first, second):
         assert normalized(jobs.merge_contact_redeliveries(spark, root, out).collect()) == merged
-
-
-def test_merge_refuses_a_merged_file_that_changed(spark, small_root):
-    root, out = _out("merge-changed"), _out("merge-changed-out")
-    for c in S.CHANNELS:
-        Tables(spark, small_root).feed(c).limit(5).write.parquet(f"{root}/{c.table}.parquet")
-    jobs.merge_contact_redeliveries(spark, root, out)
-    part = next(Path(root, "wk_chats.parquet").glob("*.parquet"))
-    os.utime(part, (0, 0))
-    with pytest.raises(ValueError, match="changed after it was merged"):
-        jobs.merge_contact_redeliveries(spark, root, out)

@@ -16,7 +16,9 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -28,6 +30,8 @@ from pyspark.sql.functions import pandas_udf
 # The split pattern of the byte-level pre-tokenizer.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = 1 << 60
+# Words up to this many characters are encoded together.
+SHORT = 64
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -59,6 +63,39 @@ class Remembered(dict):
         return value
 
 
+class Table:
+    """Whole numbers by whole numbers, looked up for many keys at once."""
+
+    def __init__(self, entries: dict[int, int]):
+        bits = (4 * len(entries)).bit_length()
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.values = np.full(1 << bits, -1, dtype=np.int64), np.zeros(1 << bits, dtype=np.int64)
+        keys, values = np.array(list(entries), dtype=np.int64), np.array(list(entries.values()), dtype=np.int64)
+        at = self.slots(keys)
+        while len(keys):
+            free = self.keys[at] < 0
+            self.keys[at[free]] = keys[free]
+            placed = self.keys[at] == keys
+            self.values[at[placed]] = values[placed]
+            keys, values, at = keys[~placed], values[~placed], at[~placed] + 1 & self.last
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def get(self, keys: np.ndarray, default: int) -> np.ndarray:
+        at = self.slots(keys)
+        held = self.keys[at]
+        found = np.where(held == keys, self.values[at], default)
+        left = np.flatnonzero((held != keys) & (held >= 0))  # keys that had to go to a later slot, if anywhere
+        while len(left):
+            at[left] = at[left] + 1 & self.last
+            held = self.keys[at[left]]
+            hit = held == keys[left]
+            found[left[hit]] = self.values[at[left[hit]]]
+            left = left[~hit & (held >= 0)]
+        return found
+
+
 class ByteBpe:
     """Encoder and decoder for one vocabulary.
 
@@ -80,7 +117,7 @@ class ByteBpe:
         for token, number in self.special.items():
             self.text[number] = token.encode()
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.pieces = regex.compile(PIECES)
+        self.pieces, self.letters = regex.compile(PIECES), regex.compile(r" ?\p{L}+")
 
         # When each token comes into being, and the two tokens it is merged from.
         self.born = [-1] * self.size
@@ -100,9 +137,11 @@ class ByteBpe:
                 self.automaton.add_word(raw[token].decode("latin-1"), number)
         self.automaton.make_automaton()
         self.lengths = [len(t) for t in self.text]
+        self.build_arrays()
         # A pair is one number, which is looked up faster than a tuple.
         self.fits = Remembered(lambda pair: self.apart(*divmod(pair, self.size)), remembered)
         self.words = Remembered(self.word, remembered)
+        self.bare = Remembered(self.packed, remembered)  # pieces without a blank before them
         self.marks = {mark: self.chunk(mark) for mark in ".,;:!?"}
 
     def word(self, text: str) -> bytes:
@@ -111,8 +150,7 @@ class ByteBpe:
         Letters alone are one piece, and a mark behind them is another.
         """
         if text.isalpha():
-            ids = self.piece(b" " + text.encode())
-            return struct.pack(f"<{len(ids)}I", *ids)
+            return self.packed(" " + text)
         if text[-1:] in self.marks and text[:-1].isalpha():
             return self.words[text[:-1]] + self.marks[text[-1]]
         if not text or text[0].isspace() or text[-1].isspace():
@@ -150,21 +188,130 @@ class ByteBpe:
             end -= lengths[token]
         return found[::-1]
 
+    def build_arrays(self) -> None:
+        """The same rules as arrays, for many pieces at once."""
+        self.sizes, self.born_at = np.array(self.lengths, dtype=np.int64), np.array(self.born, dtype=np.int64)
+        self.left_part, self.right_part = np.array([p or (0, 0) for p in self.parts], dtype=np.int64).T
+        self.merges = Table({left * self.size + right: when for (left, right), when in self.joined.items()})
+        # The automaton's tokens as a tree of bytes: node 0 is its root.
+        edges, tokens = {}, [-1]
+        for word, token in self.automaton.items():
+            node = 0
+            for byte in word.encode("latin-1"):
+                following = edges.setdefault(node * 256 + byte, len(tokens))
+                if following == len(tokens):
+                    tokens.append(-1)
+                node = following
+            tokens[node] = token
+        self.edges, self.tokens = Table(edges), np.array(tokens, dtype=np.int64)
+        # Most steps are the first two from the root: the node by both bytes.
+        self.two = self.edges.get(np.repeat(self.edges.get(np.arange(256), 0), 256) * 256 + np.tile(np.arange(256), 256), 0)
+        self.one = self.tokens[self.edges.get(np.arange(256), 0)]
+        # Verdicts on pairs; pairs can replace each other, so the size is fixed.
+        self.judged, self.verdicts = np.full(1 << 21, -1, dtype=np.int64), np.zeros(1 << 21, dtype=bool)
+
+    def all_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``apart`` for many pairs."""
+        found, at, until = np.zeros(len(left), dtype=bool), np.arange(len(left)), np.full(len(left), NEVER)
+        while len(at):
+            whole = self.merges.get(left * self.size + right, NEVER) >= until
+            at, left, right = at[whole], left[whole], right[whole]
+            one, other = self.born_at[left], self.born_at[right]
+            single = (one < 0) & (other < 0)
+            found[at[single]] = True
+            at, left, right, one, other = (x[~single] for x in (at, left, right, one, other))
+            later = one > other
+            until = np.where(later, one, other + 1)
+            left, right = np.where(later, self.right_part[left], left), np.where(later, right, self.left_part[right])
+        return found
+
+    def all_fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``all_apart`` with the verdicts remembered."""
+        pairs = left * self.size + right
+        slots = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(43)).astype(np.int64)
+        found = self.verdicts[slots]
+        new = np.flatnonzero(self.judged[slots] != pairs)
+        if len(new):
+            found[new] = self.all_apart(left[new], right[new])
+            self.judged[slots[new]], self.verdicts[slots[new]] = pairs[new], found[new]
+        return found
+
+    def short_pieces(self, joined: bytes, starts: np.ndarray) -> list[bytes]:
+        """The ids of pieces that lie one after another, as little-endian unsigned 32-bit integers.
+
+        Finds the tokens of all pieces first, one byte longer at a time.  The
+        dynamic programme then goes from prefix to prefix as in ``piece``, each
+        step over all pieces that are long enough.
+        """
+        data, ends = np.frombuffer(joined, dtype=np.uint8).astype(np.int64), np.append(starts[1:], len(joined))
+        begin, stop = np.arange(len(data)), np.repeat(ends, ends - starts)
+        place, matches = begin - np.repeat(starts, ends - starts), [(begin, self.one[data])]
+        begin = np.flatnonzero(begin + 1 < stop)
+        node, length = self.two[data[begin] * 256 + data[begin + 1]], 2
+        while len(begin):
+            token = self.tokens[node]
+            matches.append((begin[token >= 0], token[token >= 0]))
+            go = np.flatnonzero((node > 0) & (begin + length < stop[begin]))
+            begin = begin[go]
+            node, length = self.edges.get(node[go] * 256 + data[begin + length], 0), length + 1
+        begin, token = (np.concatenate(x) for x in zip(*matches))
+        reach = place[begin] + self.sizes[token]
+        order = np.argsort(reach.astype(np.int16), kind="stable")
+        begin, token, bounds = begin[order], token[order], np.cumsum(np.bincount(reach)).tolist()
+        last = np.full(len(data) + 1, -1, dtype=np.int64)  # of the prefix that ends before each byte
+        for low, high in zip(bounds, bounds[1:]):
+            b, t = begin[low:high], token[low:high]
+            whole = place[b] == 0
+            last[b[whole] + self.sizes[t[whole]]] = t[whole]
+            b, t = b[~whole], t[~whole]
+            fits = self.all_fit(last[b], t)
+            last[b[fits] + self.sizes[t[fits]]] = t[fits]
+        return self.followed_back(last, starts, ends)
+
+    def followed_back(self, last: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The tokens that lead back from the end of each piece to its start."""
+        chosen, at, start = np.zeros(len(last), dtype=bool), ends, starts
+        while len(at):
+            chosen[at] = True
+            at = at - self.sizes[last[at]]
+            at, start = at[at > start], start[at > start]
+        places = np.flatnonzero(chosen)
+        data = last[places].astype("<u4").tobytes()
+        cuts = (4 * np.searchsorted(places, ends, side="right")).tolist()
+        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of new words, encoding all letters that follow a blank together."""
+        if len(self.words) + len(words) > self.words.most:
+            self.words.clear()
+            self.bare.clear()
+        letters = {w for w in words if w.isalpha()}
+        others = set(self.letters.findall(" " + " ".join(words - letters)))
+        bare = {p for p in others if p[0] != " "}
+        letters.update(p[1:] for p in others - bare)
+        for memory, blank, pieces in ((self.words, " ", letters), (self.bare, "", bare)):
+            new = [p for p in pieces if len(p) <= SHORT and p not in memory]
+            if new:
+                lengths = np.fromiter((len((blank + p).encode()) for p in new), dtype=np.int64, count=len(new))
+                joined = blank + blank.join(new)
+                memory.update(zip(new, self.short_pieces(joined.encode(), np.cumsum(lengths) - lengths)))
+
     def chunk(self, text: str) -> bytes:
         """The ids of a text without special tokens, as little-endian unsigned 32-bit integers."""
-        found: list[int] = []
-        for piece in self.pieces.findall(text):
-            found += self.piece(piece.encode())
-        return struct.pack(f"<{len(found)}I", *found)
+        return b"".join(self.words[p[1:]] if p[0] == " " and p[1:].isalpha() else self.bare[p] for p in self.pieces.findall(text))
+
+    def packed(self, piece: str) -> bytes:
+        ids = self.piece(piece.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def plain(self, text: str) -> bytes:
-        """Like ``chunk``, but words between single blanks are looked up before they are encoded.
+    def plain(self, words: list[str]) -> bytes:
+        """Like ``chunk`` for a text split at its blanks, but words between single blanks are looked up first.
 
         The pattern joins a blank to what follows it and never to what stands
         before, unless more white space lies next to it; a stretch with such
         white space is encoded as a whole.
         """
-        head, *rest = text.split(" ")
+        head, *rest = words
         if not head[-1:].isspace():
             try:
                 return self.chunk(head) + b"".join(map(self.words.__getitem__, rest))
@@ -184,10 +331,22 @@ class ByteBpe:
         if not text:
             return b""
         if self.special_pattern is None or not self.special_pattern.search(text):
-            return self.plain(text)
-        return b"".join(np.array([self.special[part]], dtype="<u4").tobytes() if part in self.special else self.plain(part)
+            return self.plain(text.split(" "))
+        return b"".join(np.array([self.special[part]], dtype="<u4").tobytes() if part in self.special else self.plain(part.split(" "))
                         for part in self.special_pattern.split(text) if part)
 
+    def encode_all(self, texts: Iterable[str | None], together: int = 1 << 20) -> Iterator[bytes]:
+        """The ids of each text; the new words of about ``together`` characters are encoded at once."""
+        texts = [t or "" for t in texts]
+        groups = np.cumsum([len(t) for t in texts]) // together
+        for _, group in groupby(zip(groups.tolist(), texts), key=itemgetter(0)):
+            held = [text for _, text in group]
+            split = [text.split(" ") for text in held]
+            self.learn(set().union(*split) - self.words.keys())
+            for text, words in zip(held, split):
+                special = self.special_pattern is not None and self.special_pattern.search(text)
+                yield self.encode(text) if special or not text else self.plain(words)
+
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.text.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
@@ -216,7 +375,7 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     @pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(map(loaded(vocabulary).encode, texts), dtype=object)
+        return pd.Series(loaded(vocabulary).encode_all(texts), dtype=object)
 
     return docs.select("doc_id", encode("text").alias("ids"))
 

@@ -43,8 +43,17 @@ def test_parts_of_words_and_special_tokens(library):
     tokens = [t.replace("Ġ", " ") for t in library.get_vocab()]
     texts = ["".join(random.choices(tokens, k=40)) for _ in range(300)]
     texts += ["a<|endoftext|>b <|endoftext|>", "aaaa" * 500, " " * 99 + "x", "it's we'll I'D", "\r\n\r\n a  b"]
-    for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
-        assert ids_of(text) == expected.ids
+    together = bpe.ByteBpe(PATH).encode_all(texts, together=700)
+    for text, ids, expected in zip(texts, together, library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert ids_of(text) == np.frombuffer(ids, dtype="<u4").tolist() == expected.ids
+
+
+def test_small_memory_and_made_up_words(library):
+    draw = random.Random(2)
+    texts = [" ".join("".join(draw.choices("aeioułéstrn中\n.,$1'", k=draw.randint(1, 70))) for _ in range(200)) for _ in range(20)]
+    small = bpe.ByteBpe(PATH, remembered=100)
+    for ids, expected in zip(small.encode_all(texts), library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == expected.ids
 
 
 def test_partial_characters_decode_like_the_library(library):

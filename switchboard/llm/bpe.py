@@ -141,7 +141,7 @@ class ByteBpe:
         # A pair is one number, which is looked up faster than a tuple.
         self.fits = Remembered(lambda pair: self.apart(*divmod(pair, self.size)), remembered)
         self.words = Remembered(self.word, remembered)
-        self.bare = Remembered(self.packed, remembered)  # pieces without a blank before them
+        self.bare = Remembered(self.packed, remembered // 4)  # pieces without a blank before them
         self.marks = {mark: self.chunk(mark) for mark in ".,;:!?"}
 
     def word(self, text: str) -> bytes:
@@ -282,14 +282,13 @@ class ByteBpe:
 
     def learn(self, words: set[str]) -> None:
         """Remember the ids of new words, encoding all letters that follow a blank together."""
-        if len(self.words) + len(words) > self.words.most:
-            self.words.clear()
-            self.bare.clear()
         letters = {w for w in words if w.isalpha()}
         others = set(self.letters.findall(" " + " ".join(words - letters)))
         bare = {p for p in others if p[0] != " "}
         letters.update(p[1:] for p in others - bare)
         for memory, blank, pieces in ((self.words, " ", letters), (self.bare, "", bare)):
+            if len(memory) + len(pieces) > memory.most:
+                memory.clear()
             new = [p for p in pieces if len(p) <= SHORT and p not in memory]
             if new:
                 lengths = np.fromiter((len((blank + p).encode()) for p in new), dtype=np.int64, count=len(new))

@@ -49,6 +49,17 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark, documents):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in expected)
 
 
+def test_columns_of_the_caller_stay_as_they_are(spark):
+    docs = table(spark, f"{data_root()}/sf0.001", "documents")
+    names = ["score", "kept", "n_words", "accepted", "_m", "_found", "_row", "row", "_spans", "document", "lang_pred"]
+    mine = docs.select("*", *(F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, mine, f"{data_root()}/sf0.001")
+        assert after.schema.names == mine.schema.names, name
+        assert after.count() > 0
+        assert after.where(" or ".join(f"`{n}` is distinct from concat('{n}', doc_id)" for n in names)).count() == 0, name
+
+
 def test_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{data_root()}/sf0.001/{name}.parquet").where("false").write.parquet(f"{tmp_path}/{name}.parquet")

@@ -15,15 +15,24 @@ from switchboard.llm.columns import written
 from switchboard.llm.queries import table
 
 
+def carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` that a stage works on, beside all columns of the caller as ``document``.
+
+    What a stage adds then can't replace a column that has the same name.
+    """
+    return docs.select(F.struct("*").alias("document"), *columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters and those in no language that the labelled ones have."""
-    found = language.identified(docs, language.train(docs), keep=True)
-    return found.where("accepted").select(*docs.columns)
+    found = language.identified(carried(docs, "text"), language.train(docs), keep=True)
+    return found.where("accepted").select("document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return quality.rated(docs, table(spark, root, "labels")).where("kept").select(*docs.columns)
+    rated = quality.rated(carried(docs, "doc_id", "text"), table(spark, root, "labels"))
+    return rated.where("kept").select("document.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,18 +42,19 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
     ``doc_id`` are compared like any other: one stays if it has no near
     duplicate, or if none in its group has an id.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
-    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=4, radius=4)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-            .groupBy("component_id").agg(F.min(order)["_row"].alias("_row")))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = written(carried(docs, "doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle=4, radius=4)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+            .groupBy("component_id").agg(F.min(order)["row"].alias("row")))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document has out of the texts, and count their characters again."""
-    cut = chunks.without(docs, chunks.repeated_passages(docs))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cut = chunks.without(carried(docs, "doc_id", "text"), chunks.repeated_passages(docs))
+    count = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.select(F.col("document").withField("text", F.col("text")).withField("n_chars", count).alias("document")).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -42,10 +42,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
     ``doc_id`` are compared like any other: one stays if it has no near
     duplicate, or if none in its group has an id.
     """
-    rows = written(carried(docs, "doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
-    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle=4, radius=4)
+    rows = written(carried(docs).withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle=4, radius=4)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "document.doc_id"), "row")
             .groupBy("component_id").agg(F.min(order)["row"].alias("row")))
     return rows.join(kept, "row", "left_semi").select("document.*")
 

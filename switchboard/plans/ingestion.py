@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from switchboard.plans import common
 from switchboard.session import new_run_dir
+from switchboard.sources.tables import Tables
 from switchboard.streaming.deliveries import current_contacts, take_deliveries
 from switchboard.streaming.ingest import run_contact_stream
+from switchboard.streaming.weeks import refresh_weeks
 
 
 def contact_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -22,3 +25,10 @@ def incremental_contact_load(spark: SparkSession, root: str, out: str | None = N
     base = out or new_run_dir(spark, "incremental_contact_load")
     take_deliveries(spark, root, base, max_files)
     return current_contacts(spark, base)
+
+
+def refresh_affected_weeks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Weekly rollups of current contacts, refreshed month by month of arrival
+    in the weeks that each month's deliveries touch."""
+    t = Tables(spark, root)
+    return refresh_weeks(spark, common.feeds(t), t.calendar, out or new_run_dir(spark, "refresh_affected_weeks"))

@@ -3,7 +3,7 @@ filters and column pruning reaching the Parquet scans."""
 
 import pytest
 
-from switchboard.plans import feeds, integrity, kpis, pages, simulation, views
+from switchboard.plans import feeds, integrity, kpis, operations, pages, simulation, views
 
 QUERIES = {name: getattr(mod, name) for mod, names in [
     (views, ["daily_summary", "week_calls", "week_chats", "week_emails", "week_attendance",
@@ -18,6 +18,9 @@ QUERIES = {name: getattr(mod, name) for mod, names in [
              "qa_monthly_trend", "phone_agent_weekly_review", "reconcile_daily_weekly",
              "category_mix_by_channel", "attendance_punctuality_trend",
              "agent_tenure_scorecard"]),
+    (operations, ["intraday_queue_report", "customer_visits", "resolution_sla_by_category", "shift_adherence",
+                  "agent_risk_alerts", "weekly_rate_restatement", "satisfaction_change_drivers",
+                  "unusual_contact_days", "kpi_period_comparison"]),
     (integrity, ["check_required_columns", "check_unique_keys", "check_score_range",
                  "check_foreign_keys", "check_department", "check_agent_status", "check_restrict"]),
     (simulation, ["normalize_roster", "assign_roster", "schedule_roster_days",

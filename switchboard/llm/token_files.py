@@ -16,6 +16,8 @@ import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window, functions as F
 
+from switchboard.llm.columns import written
+
 
 def document_tokens(files: DataFrame, end_id: int, width: int = 2, block_tokens: int = 1 << 22) -> DataFrame:
     """Tokens of every document in flat files of little-endian unsigned ids of ``width`` bytes.
@@ -41,12 +43,14 @@ def document_tokens(files: DataFrame, end_id: int, width: int = 2, block_tokens:
                 ends = np.flatnonzero(ids == end_id) + block * block_tokens
                 yield pd.DataFrame({"path": path, "bytes": total, "block": block, "ends": [ends]})
 
-    found = blocks.select("path", "bytes", "block").mapInPandas(search, "path string, bytes bigint, block bigint, ends array<bigint>")
+    found = written(blocks.select("path", "bytes", "block").mapInPandas(
+        search, "path string, bytes bigint, block bigint, ends array<bigint>"), "separators")
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    # The prefix scan runs over one row per block: separators so far and the last of them.
-    summary = found.withColumn("n", F.size("ends")).withColumn("last", F.try_element_at("ends", F.lit(-1)))
-    placed = (summary.withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-              .withColumn("last_before", F.coalesce(F.max("last").over(before), F.lit(-1))))
+    # The prefix scan runs over three numbers per block: its place, its separators and the last of them.
+    scanned = (found.select("path", "block", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
+               .select("path", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
+                       F.coalesce(F.max("last").over(before), F.lit(-1)).alias("last_before")))
+    placed = found.withColumn("last", F.try_element_at("ends", F.lit(-1))).join(scanned, ["path", "block"])
     tokens = F.floor(F.col("bytes") / width)
     is_last = F.col("block") == F.floor((F.col("bytes") - 1) / size)
     open_end = is_last & (F.coalesce("last", "last_before") < tokens - 1)

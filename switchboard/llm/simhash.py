@@ -149,15 +149,28 @@ def group_links(buckets: np.ndarray, prints: np.ndarray, radius: int, steps: int
     return groups.root
 
 
-def near_links(prints: DataFrame, radius: int = 4, tile: int = 4096) -> DataFrame:
+def blocks_for(n: int, radius: int, together: int = 64) -> int:
+    """Into how many blocks to cut the bits so that unrelated fingerprints share a bucket with at most ``together`` others.
+
+    Fingerprints within the radius agree on all blocks but ``radius``, so more
+    blocks make longer keys and smaller buckets, but also more of them.
+    """
+    blocks = radius + 2
+    while n > together << (BITS * (blocks - radius) // blocks) and blocks < BITS:
+        blocks += 1
+    return blocks
+
+
+def near_links(prints: DataFrame, radius: int = 4, tile: int = 4096, blocks: int | None = None) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``radius`` bits of each other.
 
     ``prints`` has one row per distinct ``fingerprint`` with its ``node``.  The
     links span each group without listing all its pairs.  A bucket of more
     than ``tile`` fingerprints is cut into tiles, and every two tiles are
-    compared in a task of their own.
+    compared in a task of their own.  The links are the same for any number of
+    ``blocks`` over ``radius``; by default it follows from the number of rows.
     """
-    blocks = radius + 2
+    blocks = blocks or blocks_for(prints.count(), radius)
     cuts = [BITS * i // blocks for i in range(blocks + 1)]
     masks = [sum(((1 << cuts[i + 1]) - (1 << cuts[i])) for i in kept) for kept in combinations(range(blocks), blocks - radius)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]

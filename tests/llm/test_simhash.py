@@ -1,6 +1,8 @@
 import random
+import re
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from switchboard.llm import simhash
@@ -39,9 +41,26 @@ def test_links_connect_exactly_what_is_within_the_radius(spark):
     prints |= {hot ^ (random.getrandbits(14) << 20) for _ in range(600)}  # many that agree in most bits
     prints = sorted(prints)
     table = spark.createDataFrame([(i, p - (1 << 64) if p >> 63 else p) for i, p in enumerate(prints)], "node bigint, fingerprint bigint")
-    for tile in (4096, 50):
-        found = {r.node: r.component for r in connected(simhash.near_links(table, 4, tile)).collect()}
-        assert [found.get(i, i) for i in range(len(prints))] == brute_components(prints, 4)
+    expected = brute_components(prints, 4)
+    for tile, blocks in ((4096, None), (50, None), (4096, 8)):
+        found = {r.node: r.component for r in connected(simhash.near_links(table, 4, tile, blocks)).collect()}
+        assert [found.get(i, i) for i in range(len(prints))] == expected
+
+
+def test_buckets_stay_small_as_the_corpus_grows():
+    for n in (0, 10**5, 10**8, 10**9, 10**10, 10**11):
+        blocks = simhash.blocks_for(n, 4)
+        assert n / 2 ** (64 * (blocks - 4) // blocks) <= 64
+    assert [simhash.blocks_for(n, 4) for n in (10**5, 10**8, 10**9)] == [6, 6, 7]
+
+
+def test_fingerprints_equal_counted_bits(documents):
+    texts = ["A b c d e", "one two", "x", " ".join(f"W{i * i % 97}" for i in range(300)), "é 中 é 中 \u00a0 q"]
+    for row in simhash.fingerprints(documents(texts)).collect():
+        found = re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id])
+        found = re.findall(r"[^\x20\x09-\x0D]+", found)
+        hashes = [xxhash.xxh64_intdigest(" ".join(found[i:i + 4]).encode(), 42) for i in range(max(len(found) - 3, 1))]
+        assert row.fingerprint % (1 << 64) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
 def test_sliced_distances_equal_counted_ones():

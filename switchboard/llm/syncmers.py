@@ -25,6 +25,11 @@ def anchors(text: Column, k: int = 4, s: int = 2) -> Column:
     A short text that has none gets one anchor, the hash of all its words; a
     null or blank text has none.
     """
+    return let(placed_anchors(text, k, s), lambda found: F.transform(found, lambda a: a["anchor"]))
+
+
+def placed_anchors(text: Column, k: int = 4, s: int = 2) -> Column:
+    """The anchors of a whole text, each with the place of its first word, from 0, as ``anchor`` and ``word``."""
     if not 1 <= s < k:
         raise ValueError("the inner run must be shorter than the k-mer")
     last = k - s
@@ -34,7 +39,7 @@ def anchors(text: Column, k: int = 4, s: int = 2) -> Column:
             own = [first, *(F.get(inner, at + i) for i in range(1, last + 1))]
             edge = reduce(lambda a, b: a | b, (
                 reduce(lambda a, b: a & b, (own[e] <= own[i] for i in range(1, last)), F.lit(True)) for e in (0, last)))
-            return F.when(edge & own[last].isNotNull(), F.xxhash64(*own[::s], own[last]))
+            return F.when(edge & own[last].isNotNull(), F.struct(F.xxhash64(*own[::s], own[last]).alias("anchor"), at.alias("word")))
         return F.filter(F.transform(inner, anchor), lambda a: a.isNotNull())
 
     def of_words(w: Column) -> Column:
@@ -42,8 +47,9 @@ def anchors(text: Column, k: int = 4, s: int = 2) -> Column:
             F.transform(w, lambda _, i: F.xxhash64(*(F.get(w, i + j) for j in range(s)))) if s > 2
             else neighbours(w, 1, lambda a, b: F.xxhash64(a, b)), 1, F.greatest(F.size(w) - (s - 1), F.lit(0)))
         hashed = F.transform(runs, lambda x: F.xxhash64(x)) if s == 1 else runs
-        return F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
-            let(let(hashed, chosen), lambda a: F.when(F.size(a) == 0, F.array(F.xxhash64(w))).otherwise(a)))
+        return F.when(F.size(w) == 0, F.array().cast("array<struct<anchor:bigint,word:int>>")).otherwise(
+            let(let(hashed, chosen), lambda a: F.when(F.size(a) == 0, F.array(F.struct(
+                F.xxhash64(w).alias("anchor"), F.lit(0).alias("word")))).otherwise(a)))
 
     return let(words(text), of_words)
 

@@ -1,8 +1,9 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Each language gets a character model from a sample of its labelled documents.
-The n-grams of all models lie in arrays sorted by hash, with one column of log
-probabilities per language, so that a text is scored by binary search.  The
+The n-grams of all models lie in arrays sorted by hash, each with the languages
+that have it, so that a text is scored by binary search and the models grow only
+with what occurs.  The
 language with the lowest cross-entropy per character wins; a text whose
 cross-entropy is far beyond what held-back documents of that language have is
 rejected.  Languages with few documents have the limits usual for the others.
@@ -22,7 +23,7 @@ from pyspark.sql.functions import pandas_udf
 
 ORDER = 4
 DISCOUNT = 0.75
-ALPHABET = 140_000  # letters in Unicode
+UNSEEN = -math.log(140_000)  # a letter that a language doesn't have is any letter in Unicode
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,73 +95,105 @@ def usual(each: list[np.ndarray]) -> tuple[float, float, float]:
     return mean, float(np.average((means - mean) ** 2, weights=sizes)), float(np.average([e.var() for e in each], weights=sizes))
 
 
+def changes(counts: dict[str, int], order: int = ORDER) -> pd.DataFrame:
+    """What each n-gram of a language adds to the log probability of a character: ``length``, ``gram``, ``gain``, ``passed``.
+
+    A character starts as an unseen one.  Each n-gram that ends with it adds its
+    ``gain`` over the estimate from shorter ones, and each that ends before it
+    adds the logarithm of its weight as a context, ``passed``.  The sum is the
+    interpolated probability of the longest n-gram that the language has.
+    """
+    probability, weight = kneser_ney(counts, order)
+    tables = []
+    for n in range(1, order + 1):
+        grams = [g for g in probability if len(g) == n]
+        gains = [math.log(probability[g]) - (math.log(weight[g[:-1]] * probability[g[1:]]) if n > 1 else UNSEEN) for g in grams]
+        only = [c for c in weight if len(c) == n and c not in probability]
+        passed = [math.log(weight.get(g, 1.0)) for g in grams + only]
+        tables.append(pd.DataFrame({"length": n, "gram": gram_hashes(grams + only).view(np.int64), "gain": gains + [0.0] * len(only),
+                                    "passed": passed}))
+    return pd.concat(tables, ignore_index=True)
+
+
+@dataclass
+class Grams:
+    """The n-grams of one length: sorted hashes, where the rows of each begin, and a row for each language that has it."""
+
+    keys: np.ndarray
+    starts: np.ndarray
+    language: np.ndarray
+    gain: np.ndarray
+    passed: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> "Grams":
+        hashed = rows["gram"].to_numpy().view(np.uint64)
+        place = np.argsort(hashed, kind="stable")
+        keys, starts = np.unique(hashed[place], return_index=True)
+        return cls(keys, np.append(starts, len(hashed)), rows["language"].to_numpy(np.int32)[place],
+                   rows["gain"].to_numpy(np.float32)[place], rows["passed"].to_numpy(np.float32)[place])
+
+    def found(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the hashes are known, how many rows each of these has, and all these rows."""
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        hit = np.flatnonzero(self.keys[at] == wanted)
+        first = self.starts[at[hit]]
+        sizes = self.starts[at[hit] + 1] - first
+        return hit, sizes, np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 @dataclass
 class Models:
-    """The models of all languages: per length, sorted hashes and a row of logarithms for each."""
+    """The models of all languages: n-grams by length, and each language's usual cross-entropy."""
 
     languages: list[str]
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-    unseen: np.ndarray
+    grams: list[Grams]
     limits: np.ndarray
 
     @classmethod
     def of(cls, counts: dict[str, dict[str, int]], order: int = ORDER) -> "Models":
-        """Models from the n-grams of each language.
+        """Models from the n-grams of each language."""
+        return cls.joined(pd.concat([changes(found, order).assign(lang=language) for language, found in counts.items()]))
+
+    @classmethod
+    def joined(cls, rows: pd.DataFrame) -> "Models":
+        """Models from the ``changes`` of all languages, with the language as ``lang``.
 
         A letter that a language doesn't have is as unlikely in all of them, so
         that a language with few letters doesn't win texts in other scripts.
         """
-        languages = sorted(counts)
-        models = [kneser_ney(counts[language], order) for language in languages]
-        unseen = [-math.log(ALPHABET)] * len(languages)
-
-        def logarithm(at: int, gram: str) -> float:
-            probability, weight = models[at]
-            passed = 0.0
-            while gram:
-                if gram in probability:
-                    return passed + math.log(probability[gram])
-                passed += math.log(weight.get(gram[:-1], 1.0))
-                gram = gram[1:]
-            return passed + unseen[at]
-
-        def table(keys: list[str], value) -> tuple[np.ndarray, np.ndarray]:
-            hashed = gram_hashes(keys)
-            place = np.argsort(hashed)
-            rows = np.array([[value(at, key) for at in range(len(languages))] for key in keys], dtype=np.float32)
-            return hashed[place], rows[place]
-
-        grams = [table(sorted({g for p, _ in models for g in p if len(g) == n}), logarithm) for n in range(1, order + 1)]
-        contexts = [table(sorted({c for _, w in models for c in w if len(c) == n}), lambda at, c: math.log(models[at][1].get(c, 1.0)))
-                    for n in range(1, order)]
-        return cls(languages, grams, contexts, np.array(unseen, dtype=np.float32), np.full((len(languages), 3), np.inf))
-
-    def logarithms(self, text: str) -> np.ndarray:
-        """The log probability of each character but the first, a column per language."""
-        codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
-        order = len(self.grams)
-        hashed = hashes(codes, order)
-        result = np.zeros((len(codes), len(self.languages)), dtype=np.float32)
-        todo = np.arange(1, len(codes))
-        for n in range(order, 0, -1):
-            keys, rows = self.grams[n - 1]
-            usable = todo[todo >= n - 1]
-            at = np.minimum(np.searchsorted(keys, hashed[n - 1][usable]), len(keys) - 1)
-            hit = keys[at] == hashed[n - 1][usable]
-            result[usable[hit]] += rows[at[hit]]
-            missed = usable[~hit]
-            if n > 1 and len(missed):
-                keys, rows = self.contexts[n - 2]
-                wanted = hashed[n - 2][missed - 1]
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                known = keys[at] == wanted
-                result[missed[known]] += rows[at[known]]
-            todo = np.append(todo[todo < n - 1], missed)
-            if not len(todo):
-                break
-        result[todo] += self.unseen
-        return result[1:]
+        languages = sorted(rows["lang"].unique())
+        rows = rows.assign(language=pd.Categorical(rows["lang"], languages).codes)
+        return cls(languages, [Grams.of(r) for _, r in rows.groupby("length")], np.full((len(languages), 3), np.inf))
+
+    def looked_up(self, text: str, together: int = 1 << 16) -> Iterator[tuple[Grams, np.ndarray, np.ndarray, np.ndarray]]:
+        """The n-grams of a text: their table, places of their last characters, and their numbers of rows and rows."""
+        hashed = hashes(np.frombuffer(text.encode("utf-32-le"), dtype="<u4"), len(self.grams))
+        for n, grams in enumerate(self.grams):
+            for start in range(n, len(text), together):
+                hit, sizes, rows = grams.found(hashed[n][start:start + together])
+                if len(hit):
+                    yield grams, hit + start, sizes, rows
+
+    def totals(self, text: str) -> np.ndarray:
+        """The log probability of all characters but the first, for each language."""
+        total = np.full(len(self.languages), UNSEEN * (len(text) - 1))
+        for grams, places, sizes, rows in self.looked_up(text):
+            gained = rows[sizes[0]:] if places[0] == 0 else rows
+            passed = rows[:-sizes[-1]] if places[-1] == len(text) - 1 else rows
+            for values, chosen in ((grams.gain, gained), (grams.passed, passed)):
+                total += np.bincount(grams.language[chosen], values[chosen], len(total))
+        return total
+
+    def logarithms(self, text: str, at: int) -> np.ndarray:
+        """The log probability of each character but the first in one language."""
+        each = np.full(len(text) + 1, UNSEEN)
+        for grams, places, sizes, rows in self.looked_up(text):
+            own = grams.language[rows] == at
+            places, rows = np.repeat(places, sizes)[own], rows[own]
+            each[places] += grams.gain[rows]
+            each[places + 1] += grams.passed[rows]
+        return each[1:-1]
 
     def identify(self, text: str | None, strictness: float = 15.0) -> tuple[str, float, bool]:
         """The language, a score from 0 to 1, and whether the text is accepted as that language.
@@ -172,12 +205,12 @@ class Models:
         plain = letters(text or "")
         if not plain or not self.languages:
             return "und", 0.0, False
-        each = self.logarithms(plain)
-        entropy = -each.mean(axis=0, dtype=np.float64)
+        n = len(plain) - 1
+        entropy = -self.totals(plain) / n
         best = int(entropy.argmin())
-        score = 1 / np.exp((entropy[best] - entropy) * min(len(each), 50)).sum()
+        score = 1 / np.exp((entropy[best] - entropy) * min(n, 50)).sum()
         mean, between, within = self.limits[best]
-        accepted = not entropy[best] > mean + strictness * math.sqrt(between + within / len(each))
+        accepted = not entropy[best] > mean + strictness * math.sqrt(between + within / n)
         return self.languages[best], float(score), accepted
 
     def calibrate(self, texts: dict[str, list[str]], few: dict[str, list[str]] | None = None) -> None:
@@ -189,7 +222,7 @@ class Models:
         enough, those in ``few``, with all their documents, are cross-validated.
         """
         for at, language in enumerate(self.languages):
-            each = [-self.logarithms(t)[:, at].astype(np.float64) for t in map(letters, texts.get(language, [])) if len(t) > 2]
+            each = [-self.logarithms(t, at) for t in map(letters, texts.get(language, [])) if len(t) > 2]
             if len(each) > 1:
                 self.limits[at] = usual(each)
         known = np.isfinite(self.limits[:, 0])
@@ -213,24 +246,23 @@ class Models:
             counts = gram_counts(t for i, t in enumerate(texts) if i % folds != fold)
             if counts:
                 model = Models.of({"": counts})
-                found += [-model.logarithms(letters(t))[:, 0].astype(np.float64) for t in texts[fold::folds]]
+                found += [-model.logarithms(letters(t), 0) for t in texts[fold::folds]]
         return found
 
 
-def train(labelled: DataFrame, per_language: int = 1000, held_back: int = 100, languages: int = 200) -> Models:
+def train(labelled: DataFrame, per_language: int = 1000, held_back: int = 100) -> Models:
     """Models from the columns ``doc_id``, ``text`` and ``lang``; rows with a null are left out.
 
-    The sample has about ``per_language`` documents of each of the most common
-    ``languages``, chosen by the hash of their id; ``held_back`` more of each,
+    The sample has about ``per_language`` documents of every language, chosen
+    by the hash of their id; ``held_back`` more of each,
     or the same share of a language with fewer documents, calibrate the
     rejection.  Languages of which that share would be under five documents
     hold none back.  N-grams are counted by Spark over whole texts.
     """
     usable = labelled.select("doc_id", "text", "lang").dropna()
-    sizes = dict(usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect())
-    if not sizes:
-        return Models([], [], [], np.zeros(0), np.zeros((0, 3)))
-    size = F.element_at(F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair)), F.col("lang"))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("size")).collect()
+    # One row per language; Spark knows its size and joins it accordingly.
+    usable, size = usable.join(labelled.sparkSession.createDataFrame(sizes, "lang string, size bigint"), "lang"), F.col("size")
     most = per_language + held_back
     share = F.floor(size * held_back / most)
     is_few = share < 5
@@ -244,9 +276,15 @@ def train(labelled: DataFrame, per_language: int = 1000, held_back: int = 100, l
                 found = gram_counts(texts)
                 yield pd.DataFrame({"lang": language, "gram": list(found), "n": list(found.values())})
 
+    def learned(rows: pd.DataFrame) -> pd.DataFrame:
+        return changes(dict(zip(rows["gram"], rows["n"].tolist()))).assign(lang=rows["lang"].iloc[0])
+
     counted = (drawn.where("not aside").select("lang", "text").mapInPandas(grams, "lang string, gram string, n bigint")
-               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    models = Models.of({language: dict(zip(rows["gram"], rows["n"].tolist())) for language, rows in counted.groupby("lang")})
+               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    found = counted.groupBy("lang").applyInPandas(learned, "length int, gram bigint, gain double, passed double, lang string").toPandas()
+    if found.empty:
+        return Models([], [], np.zeros((0, 3)))
+    models = Models.joined(found)
     measured = drawn.where("aside or few").select("lang", "text", "few").toPandas()
     aside, few = ({language: list(texts) for language, texts in rows.groupby("lang")["text"]}
                   for rows in (measured[~measured["few"]], measured[measured["few"]]))

@@ -40,11 +40,31 @@ def test_probabilities_of_the_next_character_add_up_to_one():
 
 
 def test_sorted_hash_arrays_give_the_probabilities_of_the_models():
-    counts = {"a": {"abab": 3, "baba": 2, " aba": 1}, "b": {"bbbb": 4, "abab": 1}}
+    texts = {"a": "the cat sat on the mat and the dog sat on the cat", "b": "der hund und die katze sitzen auf der matte", "c": "aa ab"}
+    counts = {name: language.gram_counts([text]) for name, text in texts.items()}
     models = language.Models.of(counts)
-    for at, name in enumerate(models.languages):
-        probability, _ = language.kneser_ney(counts[name])
-        assert models.logarithms("abab")[-1, at] == pytest.approx(math.log(probability["abab"]), abs=1e-5)
+
+    def by_hand(found, gram):
+        probability, weight = found
+        if gram in probability:
+            return math.log(probability[gram])
+        return math.log(weight.get(gram[:-1], 1)) + by_hand(found, gram[1:]) if len(gram) > 1 else language.UNSEEN
+
+    for text in (*texts.values(), "that hound", "ж", "a"):
+        plain = language.letters(text)
+        totals = models.totals(plain)
+        for at, name in enumerate(models.languages):
+            found = language.kneser_ney(counts[name])
+            expected = [by_hand(found, plain[max(i - 3, 0):i + 1]) for i in range(1, len(plain))]
+            assert models.logarithms(plain, at) == pytest.approx(expected, abs=1e-4)
+            assert totals[at] == pytest.approx(sum(expected), abs=1e-3)
+
+
+def test_every_language_is_learned(spark):
+    """250 languages, each with an alphabet of its own."""
+    rows = [(i, " ".join(chr(0x4E00 + 20 * i + (i + j * j) % 20) * 2 for j in range(12)), f"l{i:03}") for i in range(250)]
+    models = language.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert len(models.languages) == 250 and all(models.identify(text)[0] == name for _, text, name in rows)
 
 
 def test_accuracy_on_documents_not_learned_from(labelled, models):

@@ -24,6 +24,7 @@ from pyspark.sql.functions import pandas_udf
 ORDER = 4
 DISCOUNT = 0.75
 UNSEEN = -math.log(140_000)  # a letter that a language doesn't have is any letter in Unicode
+TOGETHER = 1 << 16  # characters of a text that are looked up at once
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,22 +125,22 @@ class Grams:
     language: np.ndarray
     gain: np.ndarray
     passed: np.ndarray
+    both: np.ndarray
 
     @classmethod
     def of(cls, rows: pd.DataFrame) -> "Grams":
         hashed = rows["gram"].to_numpy().view(np.uint64)
         place = np.argsort(hashed, kind="stable")
         keys, starts = np.unique(hashed[place], return_index=True)
-        return cls(keys, np.append(starts, len(hashed)), rows["language"].to_numpy(np.int32)[place],
-                   rows["gain"].to_numpy(np.float32)[place], rows["passed"].to_numpy(np.float32)[place])
+        gain, passed = rows["gain"].to_numpy()[place], rows["passed"].to_numpy()[place]
+        return cls(keys, np.append(starts, len(hashed)), rows["language"].to_numpy(np.int64)[place], gain, passed, gain + passed)
 
-    def found(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which of the hashes are known, how many rows each of these has, and all these rows."""
-        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        hit = np.flatnonzero(self.keys[at] == wanted)
-        first = self.starts[at[hit]]
-        sizes = self.starts[at[hit] + 1] - first
-        return hit, sizes, np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    def rows(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many rows each of some keys has, and all these rows."""
+        first = self.starts[at]
+        sizes = self.starts[at + 1] - first
+        ends = np.cumsum(sizes)
+        return sizes, np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
 @dataclass
@@ -166,23 +167,42 @@ class Models:
         rows = rows.assign(language=pd.Categorical(rows["lang"], languages).codes)
         return cls(languages, [Grams.of(r) for _, r in rows.groupby("length")], np.full((len(languages), 3), np.inf))
 
-    def looked_up(self, text: str, together: int = 1 << 16) -> Iterator[tuple[Grams, np.ndarray, np.ndarray, np.ndarray]]:
+    def looked_up(self, text: str) -> Iterator[tuple[Grams, np.ndarray, np.ndarray, np.ndarray]]:
         """The n-grams of a text: their table, places of their last characters, and their numbers of rows and rows."""
         hashed = hashes(np.frombuffer(text.encode("utf-32-le"), dtype="<u4"), len(self.grams))
         for n, grams in enumerate(self.grams):
-            for start in range(n, len(text), together):
-                hit, sizes, rows = grams.found(hashed[n][start:start + together])
+            for start in range(n, len(text), TOGETHER):
+                wanted = hashed[n][start:start + TOGETHER]
+                at = np.searchsorted(grams.keys, wanted)
+                hit = np.flatnonzero(grams.keys.take(at, mode="clip") == wanted)
                 if len(hit):
-                    yield grams, hit + start, sizes, rows
+                    yield grams, hit + start, *grams.rows(at[hit])
 
     def totals(self, text: str) -> np.ndarray:
         """The log probability of all characters but the first, for each language."""
         total = np.full(len(self.languages), UNSEEN * (len(text) - 1))
-        for grams, places, sizes, rows in self.looked_up(text):
-            gained = rows[sizes[0]:] if places[0] == 0 else rows
-            passed = rows[:-sizes[-1]] if places[-1] == len(text) - 1 else rows
-            for values, chosen in ((grams.gain, gained), (grams.passed, passed)):
-                total += np.bincount(grams.language[chosen], values[chosen], len(total))
+        codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+        for n, (grams, hashed) in enumerate(zip(self.grams, hashes(codes, len(self.grams)))):
+            for start in range(n, len(text), TOGETHER):
+                wanted = hashed[start:start + TOGETHER]
+                at = grams.keys.searchsorted(wanted)
+                known = grams.keys.take(at, mode="clip") == wanted
+                # The first character is given, and nothing follows the last.
+                if start == 0 and known[0]:
+                    own = slice(grams.starts[at[0]], grams.starts[at[0] + 1])
+                    total[grams.language[own]] -= grams.gain[own]
+                if start + len(wanted) == len(text) and known[-1]:
+                    own = slice(grams.starts[at[-1]], grams.starts[at[-1] + 1])
+                    total[grams.language[own]] -= grams.passed[own]
+                at = at[known]
+                if len(grams.keys) < len(at):  # few n-grams that repeat: each once, times its count
+                    count = np.bincount(at)
+                    at = np.flatnonzero(count)
+                    sizes, rows = grams.rows(at)
+                    total += np.bincount(grams.language[rows], grams.both[rows] * np.repeat(count[at], sizes), len(total))
+                elif len(at):
+                    rows = grams.rows(at)[1]
+                    total += np.bincount(grams.language[rows], grams.both[rows], len(total))
         return total
 
     def logarithms(self, text: str, at: int) -> np.ndarray:

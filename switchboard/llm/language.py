@@ -281,8 +281,9 @@ def train(labelled: DataFrame, per_language: int = 1000, held_back: int = 100) -
     """
     usable = labelled.select("doc_id", "text", "lang").dropna()
     sizes = usable.groupBy("lang").agg(F.count("*").alias("size")).collect()
-    # One row per language; Spark knows its size and joins it accordingly.
-    usable, size = usable.join(labelled.sparkSession.createDataFrame(sizes, "lang string, size bigint"), "lang"), F.col("size")
+    # One row per language, as in the models themselves, so texts need no shuffle.
+    known = labelled.sparkSession.createDataFrame(sizes, "lang string, size bigint")
+    usable, size = usable.join(F.broadcast(known), "lang"), F.col("size")
     most = per_language + held_back
     share = F.floor(size * held_back / most)
     is_few = share < 5

@@ -24,14 +24,19 @@ ANSWER_TARGET = 20
 RESOLUTION_TARGET = 900
 
 
-def waits(queues: dict[S.Channel, DataFrame]) -> DataFrame:
-    """The logs stacked, each wait once, with a plain ``outcome``."""
+def stacked_logs(queues: dict[S.Channel, DataFrame]) -> DataFrame:
+    """All rows of the logs with a plain ``outcome``."""
     out = None
     for channel, queue in queues.items():
         part = queue.select(F.lit(channel.lob).alias("channel"), "contact_id", "queued_at", "ended_at",
                             F.lower(F.trim("outcome")).alias("outcome"))
         out = part if out is None else out.unionAll(part)
-    return out.dropDuplicates(["channel", "contact_id", "queued_at"])
+    return out
+
+
+def waits(queues: dict[S.Channel, DataFrame]) -> DataFrame:
+    """The logs stacked, each wait once."""
+    return stacked_logs(queues).dropDuplicates(["channel", "contact_id", "queued_at"])
 
 
 def intraday_report(queues: dict[S.Channel, DataFrame]) -> DataFrame:
@@ -41,10 +46,15 @@ def intraday_report(queues: dict[S.Channel, DataFrame]) -> DataFrame:
     is still open at its start) and -1 when it ends.  Moments are summed before
     they are put in order, so the running total of a half hour goes over its
     distinct moments -- 1,800 for whole seconds -- however many customers wait.
+
+    Rows are dealt out by the half hour in which they begin, where copies of a
+    wait meet too.  So a task sums the moments of a few half hours, not some
+    customers of every moment of the year.
     """
-    known = (waits(queues).where("ended_at >= queued_at")
+    dealt = (stacked_logs(queues).withColumn("first", F.window("queued_at", HALF_HOUR)["start"])
+             .repartition("channel", "first"))
+    known = (dealt.dropDuplicates(["channel", "first", "contact_id", "queued_at"]).where("ended_at >= queued_at")
              .withColumn("waited", seconds_between("queued_at", "ended_at"))
-             .withColumn("first", F.window("queued_at", HALF_HOUR)["start"])
              .withColumn("last", F.window("ended_at", HALF_HOUR)["start"]))
     half_hour = F.expr(f"interval {HALF_HOUR}")
     pieces = known.withColumn("interval_start", F.explode(F.sequence("first", "last", half_hour)))

@@ -1,6 +1,8 @@
 """Physical-plan checks: built-in expressions only, no pairwise products, and
 filters and column pruning reaching the Parquet scans."""
 
+import re
+
 import pytest
 
 from switchboard.plans import feeds, integrity, kpis, operations, pages, simulation, views
@@ -54,3 +56,10 @@ def test_score_range_filter_is_pushed_to_the_scan(spark, small_root):
     plan = plan_text(integrity.check_score_range(spark, small_root))
     scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
     assert "PushedFilters: [Or(" in scan
+
+
+def test_waits_are_dealt_out_by_the_half_hour_in_which_they_begin(spark, small_root):
+    # Dealt by contact, every task would hold moments of the whole year.
+    plan = plan_text(operations.intraday_queue_report(spark, small_root))
+    first = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line][-1]
+    assert re.search(r"hashpartitioning\(channel#\d+, first#\d+, \d+\)", first)

@@ -39,7 +39,11 @@ def test_incremental_load_survives_stops_and_reruns(spark, small_root, monkeypat
     _land(spark, small_root, src, F.lit(True), files=6)
     rows = deliveries.conform_feed
     # The third of six batches meets a row that ends the run.
-    third = sorted(p.name for p in Path(src, "wk_chats.parquet").glob("*.parquet"))[2]
+    # Files are taken by their time, which may be the same for all that were written together.
+    landed = sorted(Path(src, "wk_chats.parquet").glob("*.parquet"))
+    for i, path in enumerate(landed):
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+    third = landed[2].name
     broken = lambda feed, c: rows(feed, c).withColumn("rating", F.when(
         F.input_file_name().endswith(third), F.raise_error(F.lit("stopped")).cast("int")).otherwise(F.col("rating")))
     monkeypatch.setattr(deliveries, "conform_feed", broken)

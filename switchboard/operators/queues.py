customer_visits: shuffle and sort the waits once

Symptom: joining waits into visits wrote 192 MB of shuffle for 2.9 million waits (50 MB of Parquet).
Evidence: the plan shuffled every wait twice, by contact and time to drop copies (60 MB) and by contact with its session window (132 MB), and sorted it four times.
Fix: waits go to the partition of their contact once; in that order copies are dropped, and window functions find the last wait of each visit and what the contact had waited until then.
Effect: at 1 GB of input CPU 741 -> 440 s, shuffle 2.03 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 2540 -> 1350 s, shuffle 12.23 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 625 -> 355 s, shuffle 2.03 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -34,9 +34,13 @@ def stacked_logs(queues: dict[S.Channel, DataFrame]) -> DataFrame:
     return out
 
 
-def waits(queues: dict[S.Channel, DataFrame]) -> DataFrame:
-    """The logs stacked, each wait once."""
-    return stacked_logs(queues).dropDuplicates(["channel", "contact_id", "queued_at"])
+def waits(queues: dict[S.Channel, DataFrame], by_contact: bool = False) -> DataFrame:
+    """The logs stacked, each wait once; ``by_contact`` keeps all waits of a
+    contact in one partition, so that later steps per contact shuffle nothing."""
+    logs = stacked_logs(queues)
+    if by_contact:
+        logs = logs.repartition("channel", "contact_id")
+    return logs.dropDuplicates(["channel", "contact_id", "queued_at"])
 
 
 def intraday_report(queues: dict[S.Channel, DataFrame]) -> DataFrame:
@@ -121,18 +125,26 @@ def resolution_sla(queues: dict[S.Channel, DataFrame], feeds: dict[S.Channel, Da
 def visits(queues: dict[S.Channel, DataFrame], pause: int = 1800) -> DataFrame:
     """Waits of one contact joined into visits.
 
-    A wait that begins at most ``pause`` seconds after the visit's latest end so
-    far belongs to it.  Each wait opens a session window that closes a
-    microsecond after that pause; windows that overlap are one visit.
+    A wait that begins at most ``pause`` seconds after the contact's latest end
+    so far belongs to the visit before it.  The last wait of a visit knows what
+    the contact has waited up to then; less what it had at the end of the visit
+    before, that is the visit.
     """
     end = F.greatest("queued_at", "ended_at")  # the beginning, if the end is missing or earlier
-    timed = waits(queues).withColumn("ended_at", end).withColumn("waited", seconds_between("queued_at", "ended_at"))
-    gap = F.make_interval(secs=(F.col("waited") + F.lit(pause) + F.expr("0.000001")).cast("decimal(18, 6)"))
-    return (timed.groupBy("channel", "contact_id", F.session_window("queued_at", gap))
-            .agg(F.min("queued_at").alias("visit_start"), F.max("ended_at").alias("visit_end"),
-                 (F.count("*") - 1).alias("transfers"), F.floor(F.sum("waited")).cast("bigint").alias("waited_s"),
-                 F.max_by(F.struct("outcome"), "queued_at")["outcome"].alias("outcome"))
-            .drop("session_window"))
+    timed = (waits(queues, by_contact=True).where("queued_at is not null")
+             .withColumn("ended_at", end).withColumn("waited", seconds_between("queued_at", "ended_at")))
+    contact = Window.partitionBy("channel", "contact_id").orderBy("queued_at")
+    so_far = contact.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = (timed.select("channel", "contact_id", "queued_at", "outcome",
+                         F.first("queued_at").over(so_far).alias("first_start"),
+                         F.max("ended_at").over(so_far).alias("visit_end"),
+                         F.count("*").over(so_far).alias("waits"), F.sum("waited").over(so_far).alias("waited"),
+                         F.lead("queued_at").over(contact).alias("next_start"))
+            .where(F.col("next_start").isNull() | (F.col("next_start") > F.col("visit_end") + F.make_interval(secs=F.lit(pause)))))
+    before = lambda column, none: F.coalesce(F.lag(column).over(contact), none)
+    return last.select("channel", "contact_id", before("next_start", F.col("first_start")).alias("visit_start"), "visit_end",
+                       (F.col("waits") - before("waits", F.lit(0)) - 1).alias("transfers"),
+                       F.floor(F.col("waited") - before("waited", F.lit(0))).cast("bigint").alias("waited_s"), "outcome")
 
 
 def agents_needed(load: float, handling_time: float, target: float, seconds: float) -> tuple[int, float]:

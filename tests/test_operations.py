@@ -58,6 +58,19 @@ def test_visits_of_transferred_customers(spark):
                      (2, at("09:00:00"), at("09:00:00"), 0, 0, "answered")]
 
 
+def test_visits_of_copied_and_incomplete_waits(spark):
+    # Made-up waits: rows without a contact are one contact, rows without a beginning are none, copies count once.
+    rows = [(1, "09:00:00", "09:00:30", "answered"), (1, "09:00:00", "09:00:30", "answered"), (1, "09:20:00", "09:20:10", None),
+            (1, "12:00:00", "12:00:05", "answered"), (1, "12:00:00", "12:00:05", "answered"),
+            (None, "09:00:00", "09:00:30", "abandoned"), (None, "09:10:00", "09:10:10", " ")]
+    queue = queue_of(spark, rows)[S.CHAT]
+    queue = queue.unionAll(queue.limit(1).withColumn("queued_at", F.lit(None).cast(TS)))
+    found = {(r.contact_id, r.visit_start): (r.visit_end, r.transfers, r.waited_s, r.outcome) for r in queues.visits({S.CHAT: queue}).collect()}
+    assert found == {(1, at("09:00:00")): (at("09:20:10"), 1, 40, None), (1, at("12:00:00")): (at("12:00:05"), 0, 5, "answered"),
+                     (None, at("09:00:00")): (at("09:10:10"), 1, 40, "")}
+    assert queues.visits({S.CHAT: queue.limit(0)}).count() == 0
+
+
 def test_effects_add_up_to_the_change_of_the_rate(spark, mid_root):
     drivers = {(r.years, r.months): r.change for r in operations.satisfaction_change_drivers(spark, mid_root)
                .groupBy("years", "months").agg(F.sum(F.col("mix_effect") + F.col("rate_effect")).alias("change")).collect()}

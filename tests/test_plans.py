@@ -63,3 +63,8 @@ def test_waits_are_dealt_out_by_the_half_hour_in_which_they_begin(spark, small_r
     plan = plan_text(operations.intraday_queue_report(spark, small_root))
     first = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line][-1]
     assert re.search(r"hashpartitioning\(channel#\d+, first#\d+, \d+\)", first)
+
+
+def test_visits_shuffle_and_sort_the_waits_once(spark, small_root):
+    plan = plan_text(operations.customer_visits(spark, small_root))
+    assert plan.count("Exchange") == 1 and len(re.findall(r"\bSort \[", plan)) == 1

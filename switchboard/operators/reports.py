monthly_overview: shuffle contacts once, as weekly sums

Symptom: the overview wrote 61 MB of shuffle to get 12 months out of 6.8 million contacts (80 MB of Parquet).
Evidence: contacts were summed and shuffled per day, agent and reason (33 MB), then doubled, for the weekly rollups and the monthly rate, and shuffled again (27 MB).
Fix: the calendar, which is broadcast as before, says which weekly and monthly sums a day enters, so contacts are summed to these before their only shuffle.
Effect: at 1 GB of input CPU 378 -> 267 s, shuffle 0.59 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 42 MB; at 6 GB of input CPU 1173 -> 907 s, shuffle 4.43 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 705 -> 269 MB; with hot keys, at 1 GB of input CPU 392 -> 305 s, shuffle 0.59 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 42 MB.

@@ -138,15 +138,33 @@ def monthly_overview(weekly: DataFrame, daily: DataFrame, week_qa: DataFrame,
                       "aht_calls", "aht_chats", "all_rate", "qa_score")
 
 
+def _overview_sums(calendar: DataFrame) -> DataFrame:
+    """The sums of the monthly overview that a day's contacts enter.
+
+    Contacts of a Monday-Friday day enter their weekly rollup, which lies in the
+    month of its ``date_week``.  The overall rate goes by the month of the day:
+    where that is the same month, the rollup row counts for the rate too
+    (``in_rate``); other days have a row of their own for it.
+    """
+    days = day_attributes(calendar, F.col("years").alias("_y"), F.col("months").alias("_m"))
+    week_month = day_attributes(calendar, "years", "months", key="date_week")
+    keyed = days.join(week_keys(calendar).drop("week_start"), "date_idx", "left").join(week_month, "date_week", "left")
+    same_month = F.coalesce((F.col("years") == F.col("_y")) & (F.col("months") == F.col("_m")), F.lit(False))
+    rollup = F.when(F.col("date_week").isNotNull(),
+                    F.struct("date_week", "years", "months", same_month.alias("in_rate")))
+    rate = F.when(~same_month, F.struct(F.lit(None).cast("bigint").alias("date_week"), F.col("_y").alias("years"),
+                                        F.col("_m").alias("months"), F.lit(True).alias("in_rate")))
+    return F.broadcast(keyed.select("date_idx", F.explode(F.array_compact(F.array(rollup, rate))).alias("_s"))
+                       .select("date_idx", "_s.*"))
+
+
 def monthly_overview_from_feeds(feeds: dict, week_qa: DataFrame, calendar: DataFrame) -> DataFrame:
     """``monthly_overview`` computed with a single scan of each feed.
 
-    Raw rows are aggregated once per (department, day, agent, category);
-    each of those rows is then routed, with ``explode``, both to its weekly
-    rollup row (Monday-Friday days only, keyed by work week, agent and
-    category) and to its month for the overall rate, and one aggregate
-    serves both.  The weekly handling time is the truncated mean of the
-    summed seconds and counts, exactly as in the weekly rollup.
+    The calendar says which sums a contact enters, so one aggregate gives both
+    the weekly rollups (per work week, agent and category) and the ratings per
+    month, and only these sums are shuffled.  The weekly handling time is the
+    truncated mean, exactly as in the weekly rollup.
     """
     from switchboard.functions.durations import hms_seconds
     stacked = None
@@ -155,40 +173,19 @@ def monthly_overview_from_feeds(feeds: dict, week_qa: DataFrame, calendar: DataF
         part = feed.select(F.lit(channel.department).alias("channel"), "date_idx", "emp_code",
                            "catg_id", "rating", aht.alias("_aht"))
         stacked = part if stacked is None else stacked.unionAll(part)
-    r = F.col("rating")
-    fine = (stacked.groupBy("channel", "date_idx", "emp_code", "catg_id")
-            .agg(F.count_if(r == 0).alias("yes"), F.count_if(r == 1).alias("no"),
-                 F.count(r).alias("rates"), F.sum("_aht").alias("aht_sum"),
-                 F.count("_aht").alias("aht_n")))
-    days = day_attributes(calendar, "years", "months", "days_week")
-    weeks = week_keys(calendar).drop("week_start")
-    routed = (fine.join(days, "date_idx").join(weeks, "date_idx", "left")
-              .select(F.explode(F.array(
-                  F.struct(F.lit("day").alias("role"), "channel", F.lit(None).cast("bigint").alias("date_week"),
-                           F.lit(None).cast("string").alias("emp_code"),
-                           F.lit(None).cast("bigint").alias("catg_id"), "years", "months",
-                           "yes", "no", "rates", "aht_sum", "aht_n"),
-                  F.struct(F.lit("week").alias("role"), "channel", "date_week", "emp_code", "catg_id",
-                           F.lit(None).cast("int").alias("years"), F.lit(None).cast("int").alias("months"),
-                           "yes", "no", "rates", "aht_sum", "aht_n"))).alias("_r"))
-              .select("_r.*")
-              .filter((F.col("role") == "day") | F.col("date_week").isNotNull()))
-    keyed = (routed.groupBy("role", "channel", "date_week", "emp_code", "catg_id", "years", "months")
-             .agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"), F.sum("rates").alias("rates"),
-                  F.expr("sum(aht_sum) div nullif(sum(aht_n), 0)").alias("handling_time")))
-    week_month = day_attributes(calendar, F.col("years").alias("_wy"), F.col("months").alias("_wm"),
-                                key="date_week")
-    placed = (keyed.join(week_month, "date_week", "left")
-              .withColumn("years", F.coalesce("years", "_wy"))
-              .withColumn("months", F.coalesce("months", "_wm")))
-    week_row, vol = F.col("role") == "week", F.col("yes") + F.col("no")
-    per_month = placed.groupBy("years", "months").agg(
-        *[F.sum(F.when(week_row & (F.col("channel") == c), vol)).alias(c)
-          for c in ("calls", "chats", "emails")],
-        F.avg(F.when(week_row & (F.col("channel") == "calls"), F.col("handling_time"))).alias("aht_calls"),
-        F.avg(F.when(week_row & (F.col("channel") == "chats"), F.col("handling_time"))).alias("aht_chats"),
-        safe_ratio(F.sum(F.when(~week_row, F.col("yes"))), F.sum(F.when(~week_row, F.col("rates"))))
-        .alias("all_rate"))
+    r, in_week = F.col("rating"), F.col("date_week").isNotNull()
+    sums = (stacked.join(_overview_sums(calendar), "date_idx")
+            .groupBy("channel", "date_week", F.when(in_week, F.col("emp_code")).alias("emp_code"),
+                     F.when(in_week, F.col("catg_id")).alias("catg_id"), "years", "months")
+            .agg(F.count_if(in_week & r.isin(0, 1)).alias("vol"),
+                 F.count_if(F.col("in_rate") & (r == 0)).alias("yes"),
+                 F.count_if(F.col("in_rate") & r.isNotNull()).alias("rates"),
+                 F.when(in_week, F.expr("sum(_aht) div nullif(count(_aht), 0)")).alias("handling_time")))
+    per_month = sums.groupBy("years", "months").agg(
+        *[F.sum(F.when(F.col("channel") == c, F.col("vol"))).alias(c) for c in ("calls", "chats", "emails")],
+        F.avg(F.when(F.col("channel") == "calls", F.col("handling_time"))).alias("aht_calls"),
+        F.avg(F.when(F.col("channel") == "chats", F.col("handling_time"))).alias("aht_chats"),
+        safe_ratio(F.sum("yes"), F.sum("rates")).alias("all_rate"))
     months = day_attributes(calendar, "years", "months", key="date_week")
     qa = (week_qa.join(months, "date_week").groupBy("years", "months")
           .agg((F.avg("total_score") / 100).alias("qa_score")))

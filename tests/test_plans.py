@@ -68,3 +68,9 @@ def test_waits_are_dealt_out_by_the_half_hour_in_which_they_begin(spark, small_r
 def test_visits_shuffle_and_sort_the_waits_once(spark, small_root):
     plan = plan_text(operations.customer_visits(spark, small_root))
     assert plan.count("Exchange") == 1 and len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_monthly_overview_shuffles_contacts_once_as_weekly_sums(spark, small_root):
+    plan = plan_text(pages.monthly_overview(spark, small_root))
+    keys = re.findall(r"Exchange hashpartitioning\((.*channel#.*)\), ENSURE", plan)
+    assert len(keys) == 1 and "date_week#" in keys[0] and "date_idx#" not in keys[0]
